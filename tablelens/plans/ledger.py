@@ -215,3 +215,58 @@ def forecast_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = forecast.forecast_history(cleaned_ledger(spark, tables_dir), "order_date", "revenue", "month", "sum")
     nxt = forecast.forecast_next(forecast.fit_line(history), 1, "month")
     return forecast.forecast_series(history, nxt)
+
+
+# ---------------------------------------------------------------- the same results in DuckDB SQL
+
+_DATA = ["order_date", "region", "customer", "product", "category", "units", "unit_price", "revenue", "discount",
+         "channel", "note", "unnamed_13"]
+_WS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+
+def _trimmed(c: str) -> str:
+    return f"CASE WHEN trim({c}, '{_WS}') = 'nan' THEN NULL ELSE trim({c}, '{_WS}') END"
+
+
+DROP_EMPTY_ROWS_SQL = f"SELECT * FROM ledger_rows WHERE coalesce({', '.join(_DATA)}) IS NOT NULL"
+
+DROP_EMPTY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, count({c}) AS non_null, count({c}) = 0 AS dropped FROM ledger_rows"
+    for i, c in enumerate(_DATA)
+)
+
+COUNT_DUPLICATES_SQL = f"""
+SELECT n_rows, n_distinct, n_rows - n_distinct AS duplicates
+FROM (SELECT count(*) AS n_rows FROM ledger_rows),
+     (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT {', '.join(_DATA)} FROM ledger_rows))
+"""
+
+DROP_DUPLICATES_SQL = f"""
+SELECT * FROM ledger_rows
+QUALIFY row_number() OVER (PARTITION BY {', '.join(_DATA)} ORDER BY upload_id, line_no) = 1
+"""
+
+PREVIEW_SQL = "SELECT * FROM ledger_rows ORDER BY upload_id, line_no LIMIT 20"
+
+TRIM_STRINGS_SQL = "SELECT upload_id, line_no, " + ", ".join(f"{_trimmed(c)} AS {c}" for c in _DATA) + " FROM ledger_rows"
+
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+COERCE_NUMERIC_SQL = "WITH t AS (SELECT " + ", ".join(f"{_trimmed(c)} AS {c}" for c in _DATA) + " FROM ledger_rows)\n" + (
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE regexp_full_match({c}, '{_NUMBER}') OR regexp_full_match(lower({c}), '[+-]?(inf|infinity)')) AS hits,
+  hits * 10 > count(*) * 9 AS converted,
+  CASE WHEN NOT converted THEN NULL
+       WHEN count(*) FILTER (WHERE regexp_full_match({c}, '[+-]?\\d+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL) = hits THEN 'bigint'
+       ELSE 'double' END AS target_type
+FROM t HAVING count({c}) > 0"""
+        for c in _DATA
+    )
+)
+
+PARSE_ISO_DATES_SQL = f"""
+SELECT upload_id, line_no, order_date AS raw,
+  CASE WHEN regexp_full_match(trim(order_date, '{_WS}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+       THEN try_strptime(trim(order_date, '{_WS}'), '%Y-%m-%d') END AS order_ts
+FROM ledger_rows
+"""

@@ -72,3 +72,13 @@ def run_model_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
         results, "sql_text string, status string, error string, result_schema string, n_rows bigint"
     )
     return stmts.join(checked, "sql_text", "left").select("reply_id", "sql_text", "status", "error", "result_schema", "n_rows")
+
+
+_WS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+# Bare statements of the SQL replies in DuckDB SQL.
+SQL_STATEMENTS_SQL = f"""
+SELECT reply_id,
+  trim(rtrim(trim(regexp_replace(coalesce(reply, ''), '```sql|```', '', 'g'), '{_WS}'), ';'), '{_WS}') AS sql_text
+FROM model_replies WHERE kind = 'sql'
+"""

@@ -91,3 +91,16 @@ def latest_upload_per_file(spark: SparkSession, tables_dir: str, table_dir: str
     """
     target = table_dir or new_run_dir(spark, "latest_upload_per_file")
     return up.merge_current_rows(spark, _uploads(spark, tables_dir), read_table(spark, tables_dir, "ledger_rows"), target)
+
+
+_WS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+# The routing decision in DuckDB SQL.
+ROUTE_UPLOADS_SQL = f"""
+SELECT upload_id, file_name,
+  CASE WHEN lower(rtrim(file_name, '{_WS}')) LIKE '%.csv' THEN 'csv'
+       WHEN lower(rtrim(file_name, '{_WS}')) LIKE '%.xlsx' THEN 'xlsx' END AS reader,
+  CASE WHEN NOT (lower(rtrim(file_name, '{_WS}')) LIKE '%.csv' OR lower(rtrim(file_name, '{_WS}')) LIKE '%.xlsx')
+       THEN 'Unsupported file type. Please upload a CSV or Excel file.' END AS error
+FROM uploads
+"""
