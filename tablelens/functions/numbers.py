@@ -17,24 +17,47 @@ INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
+# Every accepted finite number starts with one of these and ends with a
+# digit or a point.  Testing the two characters first keeps long free
+# text away from the regular expressions, and casting only what the
+# pattern accepts keeps failed casts (which are costly) off the hot path.
+FIRST_CHARACTERS = list("+-.0123456789")
+LAST_CHARACTERS = list(".0123456789")
+INFINITIES = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
+
+def _plain(c: Column) -> Column:
+    shape = F.left(c, F.lit(1)).isin(FIRST_CHARACTERS) & F.right(c, F.lit(1)).isin(LAST_CHARACTERS)
+    return shape & c.rlike(NUMBER_PATTERN)
+
+
+def _is_infinity(c: Column) -> Column:
+    return (F.octet_length(c) <= 9) & F.lower(c).isin(INFINITIES)
+
+
+def _integer(c: Column) -> Column:
+    shape = F.left(c, F.lit(1)).isin(FIRST_CHARACTERS) & F.right(c, F.lit(1)).isin(LAST_CHARACTERS)
+    return shape & c.rlike(INTEGER_PATTERN)
+
+
 def is_number(c: Column) -> Column:
-    return c.rlike(NUMBER_PATTERN) | c.rlike(INFINITY_PATTERN)
+    return F.when(c.isNotNull(), _plain(c) | _is_infinity(c))
 
 
 def is_integer_literal(c: Column) -> Column:
     """An integer literal that fits a signed 64-bit integer."""
-    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
+    return F.when(c.isNotNull(), _integer(c) & c.try_cast("bigint").isNotNull())
 
 
 def to_double(c: Column) -> Column:
     """The number as a double; NULL for anything ``is_number`` rejects."""
     inf = F.when(c.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
-        F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-        .when(c.rlike(INFINITY_PATTERN), inf)
+        F.when(_plain(c), c.try_cast("double"))
+        .when(_is_infinity(c), inf)
         .otherwise(F.lit(None).cast("double"))
     )
 
 
 def to_bigint(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    return F.when(_integer(c), c.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))

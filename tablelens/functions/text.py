@@ -34,19 +34,26 @@ LATIN1_REPLACEMENTS = {
 UNSUPPORTED_FILE_MESSAGE = "Unsupported file type. Please upload a CSV or Excel file."
 
 
+_WS_CHARS = list(WHITESPACE)
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Python ``str.strip`` semantics)."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Remove leading and trailing white space (Python ``str.strip`` semantics).
+
+    Spark's trim with a character set scans the whole string, so it only
+    runs on the few cells whose first or last character is white space.
+    """
+    padded = F.left(c, F.lit(1)).isin(_WS_CHARS) | F.right(c, F.lit(1)).isin(_WS_CHARS)
+    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def rstrip_ws(c: Column) -> Column:
-    return F.rtrim(c, F.lit(WHITESPACE))
+    return F.when(F.right(c, F.lit(1)).isin(_WS_CHARS), F.rtrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def clean_cell(c: Column) -> Column:
     """Trimmed text; the bare text 'nan' becomes NULL, '' stays ''."""
-    t = strip_ws(c)
-    return F.when(t == F.lit("nan"), F.lit(None).cast("string")).otherwise(t)
+    return F.nullif(strip_ws(c), F.lit("nan"))
 
 
 def missing_token_to_null(c: Column) -> Column:

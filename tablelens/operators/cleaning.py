@@ -89,12 +89,53 @@ def count_duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
     ).withColumn("duplicates", F.col("n_rows") - F.col("n_distinct"))
 
 
-def drop_duplicates(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+def key_ranges(df: DataFrame, keys: list[str]) -> dict[str, tuple]:
+    """(min, max) of each key column, in one small aggregate."""
+    r = df.agg(*[x for k in keys for x in (F.min(col(k)), F.max(col(k)))]).first()
+    return {k: (r[2 * i], r[2 * i + 1]) for i, k in enumerate(keys)}
+
+
+def _packed_key(df: DataFrame, keys: list[str], ranges: dict[str, tuple] | None) -> Column | None:
+    """Two integer keys packed into one decimal that sorts like (key1, key2), when their ranges allow.
+
+    A minimum over one decimal runs as a hash aggregate; a minimum over a
+    struct falls back to sorting every row.
+    """
+    if ranges is None or len(keys) != 2:
+        return None
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if not all(isinstance(types[k], (T.LongType, T.IntegerType, T.ShortType)) for k in keys):
+        return None
+    (lo1, hi1), (lo2, hi2) = ranges[keys[0]], ranges[keys[1]]
+    if None in (lo1, hi1, lo2, hi2) or hi1 - lo1 >= 10**19 or hi2 - lo2 >= 10**19:
+        return None
+    dec = "decimal(38,0)"
+    first = (col(keys[0]).cast(dec) - F.lit(lo1).cast(dec)) * F.lit(str(10**19)).cast(dec)
+    return first + (col(keys[1]).cast(dec) - F.lit(lo2).cast(dec))
+
+
+def drop_duplicates(
+    df: DataFrame, columns: list[str], keys: list[str], ranges: dict[str, tuple] | None = None
+) -> DataFrame:
     """One row per distinct tuple of ``columns``: the one with the smallest ``keys``.
 
     Exact repeats of that row collapse to one.  Column order is kept.
+    Identical rows are merged map-side before the shuffle.  With the key
+    ranges known (see ``key_ranges``) two integer keys are packed into
+    one number so that the aggregate stays hash based.
     """
     rest = [k for k in keys if k not in columns]
+    packed = _packed_key(df, rest, ranges)
+    if packed is not None:
+        (lo1, _), (lo2, _) = ranges[rest[0]], ranges[rest[1]]
+        out = df.groupBy(*[col(c) for c in columns]).agg(F.min(packed).alias("_first"))
+        base = F.lit(str(10**19)).cast("decimal(38,0)")
+        k1 = (F.floor(F.col("_first") / base) + F.lit(lo1)).cast("bigint")
+        k2 = (F.col("_first") % base + F.lit(lo2)).cast("bigint")
+        types = {f.name: f.dataType for f in df.schema.fields}
+        out = out.select(k1.cast(types[rest[0]]).alias(rest[0]), k2.cast(types[rest[1]]).alias(rest[1]),
+                         *[col(c) for c in columns])
+        return out.select(*[col(c) for c in df.columns])
     first = F.min(F.struct(*[col(k) for k in rest])).alias("_first")
     out = df.groupBy(*[col(c) for c in columns]).agg(first)
     return out.select(*[F.col(f"_first.{k}").alias(k) for k in rest], *[col(c) for c in columns]).select(
@@ -106,23 +147,42 @@ def drop_duplicates(df: DataFrame, columns: list[str], keys: list[str]) -> DataF
 
 
 def first_values(
-    df: DataFrame, columns: list[str], order: list[str], n: int = DATE_SAMPLE_SIZE, groups: list[str] = ()
+    df: DataFrame, columns: list[str], order: list[str], n: int = DATE_SAMPLE_SIZE, groups: list[str] = (),
+    head_rows: int = 2000,
 ) -> DataFrame:
     """The first n non-missing values of each column in ``order``: (groups..., column_name, value).
 
-    Without groups each column is a top-n selection (a bounded heap per
-    partition, no sort of the table).  With groups the per-group limit
-    is applied on the map side before the shuffle (Spark's window group
-    limit), so at most n rows per group and partition are exchanged.
+    Without groups, one top-``head_rows`` selection (a bounded heap per
+    partition, no sort of the table) holds the first n values of every
+    column that is filled often enough; only columns with fewer than n
+    values among those rows get a top-n selection of their own.  With
+    groups the per-group limit is applied on the map side before the
+    shuffle (Spark's window group limit), so at most n rows per group and
+    partition are exchanged.
     """
     groups = list(groups)
     if not groups:
-        parts = [
+        head = df.select(*[col(o) for o in order], *[col(c) for c in columns]).orderBy(*[col(o) for o in order])
+        head = head.limit(head_rows).checkpoint()
+        counts = head.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        sparse = [c for i, c in enumerate(columns) if counts[f"n{i}"] < n]
+        dense = [c for c in columns if c not in sparse]
+        parts = []
+        if dense:
+            parts.append(_window_first(head, dense, order, n))
+        parts += [
             df.where(col(c).isNotNull()).orderBy(*[col(o) for o in order]).limit(n)
             .select(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
-            for c in columns
+            for c in sparse
         ]
+        if not parts:
+            return df.sparkSession.createDataFrame([], "column_name string, value string")
         return reduce(DataFrame.unionByName, parts)
+    return _window_first(df, columns, order, n, groups)
+
+
+def _window_first(df: DataFrame, columns: list[str], order: list[str], n: int, groups: list[str] = ()) -> DataFrame:
+    groups = list(groups)
     long = df.select(
         *[col(g) for g in groups], *[col(o) for o in order if o not in groups],
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])),
@@ -166,20 +226,21 @@ def parse_dates(df: DataFrame, column: str, fmt: str = "yyyy-MM-dd", output: str
 
 
 def score_numbers(df: DataFrame, columns: list[str], groups: list[str] = ()) -> DataFrame:
-    """Per (groups..., column_name): n_rows, non_null, hits, integer hits, in one pass."""
+    """Per (groups..., column_name): n_rows, position, non_null, hits, integer hits, in one pass.
+
+    Cells are turned into (column, value) pairs inside the scan stage and
+    the four counts are aggregated per column, so the generated code holds
+    one copy of the number test however many columns there are.
+    """
     groups = list(groups)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        x = col(c)
-        aggs += [F.count(x).alias(f"nn{i}"), F.count_if(is_number(x)).alias(f"h{i}"),
-                 F.count_if(is_integer_literal(x)).alias(f"ih{i}")]
-    agg = df.groupBy(*groups).agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"nn{i}").cast("bigint").alias("non_null"),
-                 F.col(f"h{i}").cast("bigint").alias("hits"), F.col(f"ih{i}").cast("bigint").alias("int_hits"))
-        for i, c in enumerate(columns)
-    ])
-    return agg.select(*groups, F.col("_rows").cast("bigint").alias("n_rows"), F.inline(entries))
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), col(c).alias("_v"))
+                      for i, c in enumerate(columns)])
+    v = F.col("_v")
+    counts = df.select(*[col(g) for g in groups], F.inline(cells)).groupBy(*groups, "position", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("non_null"),
+        F.count_if(is_number(v)).alias("hits"), F.count_if(is_integer_literal(v)).alias("int_hits"),
+    )
+    return counts.select(*groups, "n_rows", "position", "column_name", "non_null", "hits", "int_hits")
 
 
 def numeric_decision(scores: DataFrame) -> DataFrame:
@@ -242,13 +303,15 @@ def clean_table(df: DataFrame, keys: list[str], materialize=None) -> CleanedTabl
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"), F.count_if(any_present(cols)).alias("_nonempty"),
         *[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[x for i, k in enumerate(keys) for x in (F.min(col(k)).alias(f"lo{i}"), F.max(col(k)).alias(f"hi{i}"))],
     ).first()
     rows_before, nonempty = stats["_rows"], stats["_nonempty"]
+    ranges = {k: (stats[f"lo{i}"], stats[f"hi{i}"]) for i, k in enumerate(keys)}
     kept = [c for i, c in enumerate(cols) if stats[f"n{i}"] > 0] if nonempty else list(cols)
     texts = text_columns(df, kept)
 
     trimmed = trim_cells(drop_empty_rows(df, cols).select(*[col(c) for c in keys + kept]), texts)
-    deduped = drop_duplicates(trimmed, kept, keys)
+    deduped = drop_duplicates(trimmed, kept, keys, ranges)
     deduped = materialize(deduped) if materialize else deduped.checkpoint()
 
     # Pass 2: number hits over all deduplicated rows, and the date samples.

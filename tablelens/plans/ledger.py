@@ -63,14 +63,17 @@ def count_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first row (smallest upload_id, line_no) of each set of equal raw rows."""
     df = ledger_rows(spark, tables_dir)
-    return cleaning.drop_duplicates(df, _data_columns(df), LEDGER_KEYS)
+    return cleaning.drop_duplicates(df, _data_columns(df), LEDGER_KEYS, cleaning.key_ranges(df, LEDGER_KEYS))
 
 
 def detect_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date score of each text column over its first 20 non-missing cleaned values."""
-    df = ledger_rows(spark, tables_dir)
-    cols = _data_columns(df)
-    deduped = cleaning.drop_duplicates(cleaning.trim_cells(df, cols), cols, LEDGER_KEYS)
+    """Date score of each text column over its first 20 non-missing cleaned values.
+
+    The values are those of the cleaning run (trimmed, repeats removed),
+    read from the deduplicated table it wrote.
+    """
+    deduped = spark.read.parquet(clean_ledger_tables(spark, tables_dir)["deduplicated"])
+    cols = cleaning.text_columns(deduped, _data_columns(deduped))
     return cleaning.score_date_formats(cleaning.first_values(deduped, cols, LEDGER_KEYS))
 
 

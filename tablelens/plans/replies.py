@@ -8,6 +8,8 @@ expressions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,31 +45,36 @@ def plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("reply_id", "kind", text.plain_text(F.col("reply")).alias("body"))
 
 
-def run_model_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _check_statement(spark: SparkSession, data: DataFrame, sql: str) -> tuple:
+    if not sql:
+        return sql, "refused", "empty statement", None, None
+    status, error, schema = check_sql(spark, data, sql)
+    n_rows = None
+    if status == "ok":
+        try:
+            n_rows = run_sql(spark, data, sql).count()
+        except Exception as e:  # a statement that plans but fails at run time is reported
+            status, error, schema = "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
+    return sql, status, error, schema, n_rows
+
+
+def run_model_sql(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
     """Check every SQL reply against the cleaned ledger exposed as 'data'.
 
     Replies are reduced to statements and de-duplicated in Spark; each
     distinct statement is planned once on the driver (planning cannot
-    run on executors), streaming the statements partition by partition.
-    A statement that plans is run to count its rows.  Result per reply:
-    status 'ok', 'refused' (not a single query, or empty) or 'error'
-    (does not analyse or fails), the error text, the result schema and
-    row count.
+    run on executors), streaming the statements partition by partition,
+    and a statement that plans is run to count its rows.  Several
+    statements are in flight at once, each as its own Spark job.
+    Result per reply: status 'ok', 'refused' (not a single query, or
+    empty) or 'error' (does not analyse or fails), the error text, the
+    result schema and row count.
     """
     data = cleaned_ledger(spark, tables_dir)
     stmts = strip_sql_fences(spark, tables_dir)
-    distinct = stmts.select("sql_text").distinct()
-    results = []
-    for row in distinct.toLocalIterator():
-        sql = row["sql_text"]
-        status, error, schema = check_sql(spark, data, sql) if sql else ("refused", "empty statement", None)
-        n_rows = None
-        if status == "ok":
-            try:
-                n_rows = run_sql(spark, data, sql).count()
-            except Exception as e:
-                status, error, schema = "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
-        results.append((sql, status, error, schema, n_rows))
+    distinct = (row["sql_text"] for row in stmts.select("sql_text").distinct().toLocalIterator())
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda sql: _check_statement(spark, data, sql), distinct))
     checked = spark.createDataFrame(
         results, "sql_text string, status string, error string, result_schema string, n_rows bigint"
     )

@@ -146,3 +146,38 @@ def test_audit_by_group_cleans_each_group(spark):
     assert tuple(got[1])[1:] == (6, 2, 5, 2, 1, ["d"], ["n"])
     assert tuple(got[2])[1:] == (2, 2, 0, 0, 0, [], [])
     assert tuple(got[3])[1:] == (3, 2, 3, 2, 0, [], [])
+
+
+def test_number_test_agrees_with_the_pattern_on_random_text(spark):
+    import random
+    import re
+    rng = random.Random(1)
+    alphabet = list("0123456789+-.eExXpPdDfFnNaAiItTyY _$,%\t") + ["inf", "Infinity", "NaN", "0x1p3", "\x00"]
+    vals = {"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 6))) for _ in range(5000)}
+    vals |= {"9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e999", "+.5", "1."}
+    df = spark.createDataFrame([(v,) for v in vals], "s string")
+    for v, n, i in df.select("s", is_number(F.col("s")), is_integer_literal(F.col("s"))).collect():
+        plain = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v, re.ASCII)
+        assert n == bool(plain or re.fullmatch(r"(?i)[+-]?(inf|infinity)", v)), v
+        assert i == bool(re.fullmatch(r"[+-]?\d+", v, re.ASCII) and -2**63 <= int(v) < 2**63), v
+
+
+def test_packed_key_dedup_matches_struct_dedup(spark):
+    import random
+    rng = random.Random(5)
+    rows = [(rng.randint(-3, 3) * 10**17, rng.randint(0, 5), rng.choice(["a", "b", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "u long, l long, v string")
+    plain = sorted((tuple(r) for r in cleaning.drop_duplicates(df, ["v"], ["u", "l"]).collect()), key=repr)
+    packed = sorted((tuple(r) for r in cleaning.drop_duplicates(df, ["v"], ["u", "l"], cleaning.key_ranges(df, ["u", "l"])).collect()), key=repr)
+    assert plain == packed and len(plain) == 3
+
+
+def test_first_values_for_sparse_and_dense_columns(spark):
+    rows = [(i, f"d{i}", f"s{i}" if i % 50 == 0 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, dense string, sparse string")
+    got = cleaning.first_values(df, ["dense", "sparse"], ["id"], n=5, head_rows=100).collect()
+    by = {}
+    for c, v in got:
+        by.setdefault(c, []).append(v)
+    assert sorted(by["dense"]) == sorted(f"d{i}" for i in range(5))
+    assert sorted(by["sparse"]) == sorted(f"s{i}" for i in range(0, 250, 50))
