@@ -160,15 +160,17 @@ def histogram(df: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower_edge"),
         F.when(F.col("bin") == F.col("nb"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("upper_edge"),
     )
-    guess = F.when(F.col("w") > 0, F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1).otherwise(F.lit(1))
-    placed = finite.crossJoin(F.broadcast(bounds)).select(
-        "v", "lo", "w", "nb", F.least(F.greatest(guess, F.lit(1)), F.col("nb")).alias("b0")
-    )
-    lower = F.col("lo") + (F.col("b0") - 1) * F.col("w")
-    upper = F.col("lo") + F.col("b0") * F.col("w")
+    # The bounds are one row; they reach every task as a scalar subquery.
+    one = bounds.select(F.struct("lo", "nb", "w").alias("b")).scalar()
+    lo, nb, w = one["lo"], one["nb"], one["w"]
+    guess = F.when(w > 0, F.floor((F.col("v") - lo) / w).cast("int") + 1).otherwise(F.lit(1))
+    b0 = F.least(F.greatest(guess, F.lit(1)), nb)
+    placed = finite.select("v", b0.alias("b0"))
+    lower = lo + (F.col("b0") - 1) * w
+    upper = lo + F.col("b0") * w
     b = (
         F.when((F.col("b0") > 1) & (F.col("v") < lower), F.col("b0") - 1)
-        .when((F.col("b0") < F.col("nb")) & (F.col("v") >= upper), F.col("b0") + 1)
+        .when((F.col("b0") < nb) & (F.col("v") >= upper), F.col("b0") + 1)
         .otherwise(F.col("b0"))
     )
     counts = placed.groupBy(b.alias("bin")).agg(F.count("*").alias("n"))

@@ -348,6 +348,19 @@ def forecast_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_by_group(register_days(spark, tables_dir), "business_day", "gross_sales", ["store_id"])
 
 
+def store_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-step-ahead errors of every store's monthly linear forecast, at every cutoff.
+
+    Shows which stores' forecasts can be trusted: per store, monthly sums
+    of gross sales from its first to last month (empty months 0), refit
+    on months 0..c-1 for each cutoff c >= 2 and compared with month c.
+    """
+    history = forecast.forecast_history(
+        register_days(spark, tables_dir), "business_day", "gross_sales", "month", "sum", ["store_id"], require_two=False
+    )
+    return forecast.backtest(history, ["store_id"])
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-step-ahead errors of the monthly linear forecast at every cutoff."""
     return forecast.backtest(forecast_history(spark, tables_dir))

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
+from tablelens.functions.numbers import is_integer_literal, is_number
+from tablelens.functions.text import clean_cell
+from tablelens.operators import cleaning
 from tablelens.sources import csv_lines, uploads as up, workbooks
 from tablelens.sources.tables import new_run_dir, read_table, table_path
 
@@ -83,6 +88,39 @@ def load_by_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_by_upload(csv.unionByName(xlsx), f"{out}/cells", ["record_no", "position"])
 
 
+def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type cleaning would give each column of each CSV upload.
+
+    Per upload and header position: non-missing cells, the best date
+    format over the first 20 non-missing trimmed values and whether it
+    makes the column a date, and the number hits over all records and the
+    resulting number type (over 90% of records).  Cells are those of the
+    parsed file, before repeated records are removed.  The first values
+    come from a window whose per-column limit is applied before the
+    shuffle, so a long file is never gathered in one task.
+    """
+    cells = _csv_cells(spark, tables_dir).select(
+        "upload_id", "record_no", "position", "column_name", clean_cell(F.col("value")).alias("value")
+    )
+    keys = ["upload_id", "position", "column_name"]
+    w = Window.partitionBy(*keys).orderBy("record_no")
+    first = (cells.where(F.col("value").isNotNull()).withColumn("_rn", F.row_number().over(w))
+             .where(F.col("_rn") <= cleaning.DATE_SAMPLE_SIZE))
+    dates = cleaning.score_date_formats(first.select(*keys, "value"), ["upload_id", "position"])
+    v = F.col("value")
+    numbers = cells.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("non_null"),
+        F.count_if(is_number(v)).alias("hits"), F.count_if(is_integer_literal(v)).alias("int_hits"),
+    )
+    out = cleaning.numeric_decision(numbers).join(dates.select(*keys, "best_format", "is_date"), keys, "left")
+    is_date = F.coalesce(F.col("is_date"), F.lit(False))
+    return out.select(
+        "upload_id", F.col("position").cast("int").alias("position"), "column_name",
+        F.col("n_rows").alias("n_records"), "non_null", F.col("best_format").alias("date_format"),
+        is_date.alias("is_date"), F.col("hits").alias("number_hits"), F.when(~is_date, F.col("target_type")).alias("number_type"),
+    )
+
+
 def latest_upload_per_file(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ledger rows of the current upload of each file (a later send replaces the earlier one).
 
