@@ -136,6 +136,9 @@ def drop_duplicates(
         out = out.select(k1.cast(types[rest[0]]).alias(rest[0]), k2.cast(types[rest[1]]).alias(rest[1]),
                          *[col(c) for c in columns])
         return out.select(*[col(c) for c in df.columns])
+    if len(rest) == 1:
+        out = df.groupBy(*[col(c) for c in columns]).agg(F.min(col(rest[0])).alias(rest[0]))
+        return out.select(*[col(c) for c in df.columns])
     first = F.min(F.struct(*[col(k) for k in rest])).alias("_first")
     out = df.groupBy(*[col(c) for c in columns]).agg(first)
     return out.select(*[F.col(f"_first.{k}").alias(k) for k in rest], *[col(c) for c in columns]).select(
