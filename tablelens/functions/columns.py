@@ -70,10 +70,13 @@ def likely_measures(names_and_roles: list[tuple[str, str]]) -> set[str]:
     return hits or set(numeric)
 
 
-def unique_names(names: list[str]) -> list[str]:
-    """Suffix later case-insensitive repeats with _2, _3, ... (Spark ignores case)."""
-    seen: dict[str, int] = {}
-    taken: set[str] = set()
+def unique_names(names: list[str], taken: list[str] = ()) -> list[str]:
+    """Suffix later case-insensitive repeats with _2, _3, ... (Spark ignores case).
+
+    ``taken`` are names already in use that must not be produced.
+    """
+    seen: dict[str, int] = {t.lower(): 1 for t in taken}
+    taken = {t.lower() for t in taken}
     out = []
     for n in names:
         key = n.lower()

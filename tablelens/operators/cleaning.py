@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.columns import col
+from tablelens.functions.columns import col, unique_names
 from tablelens.functions.dates import DATE_FORMATS, DateFormat, FORMATS_BY_NAME, parse_with
 from tablelens.functions.numbers import is_integer_literal, is_number, to_bigint, to_double
 from tablelens.functions.text import clean_cell
@@ -293,14 +293,30 @@ def audit_lines(shape: tuple[int, int, int, int], duplicates: int, dates: list[s
     return [(i + 1, step, msg) for i, (step, msg) in enumerate(lines)]
 
 
+def clean_column_names(df: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Data column names without surrounding white space, made unique.
+
+    A later name equal to an earlier one ignoring case gets '_2', '_3', ...
+    (Spark resolves names case-insensitively).  Key columns keep their names.
+    """
+    names = [c if c in keys else (c.strip() or c) for c in df.columns]
+    fixed = [c for c in df.columns if c in keys]
+    renamed = unique_names([n for n, c in zip(names, df.columns) if c not in keys], taken=fixed)
+    it = iter(renamed)
+    final = [c if c in keys else next(it) for c in df.columns]
+    return df.toDF(*final)
+
+
 def clean_table(df: DataFrame, keys: list[str], materialize=None) -> CleanedTable:
     """Apply the cleaning rules to ``df``; ``keys`` give row order and identity.
 
+    Column names are cleaned first (see ``clean_column_names``).
     ``materialize`` stores the deduplicated rows once and returns them
     read back (for example a write to the shared folder); by default the
     frame is checkpointed.  Later passes read that copy, not the source.
     """
     spark = df.sparkSession
+    df = clean_column_names(df, keys)
     cols = data_columns(df, keys)
     # Pass 1: shape and which columns hold anything.
     stats = df.agg(

@@ -181,3 +181,35 @@ def test_first_values_for_sparse_and_dense_columns(spark):
         by.setdefault(c, []).append(v)
     assert sorted(by["dense"]) == sorted(f"d{i}" for i in range(5))
     assert sorted(by["sparse"]) == sorted(f"s{i}" for i in range(0, 250, 50))
+
+
+def test_column_names_are_stripped_and_unique(spark):
+    df = spark.createDataFrame([(1, "x", "y", "z")], ["id", " a", "A ", "x.y"])
+    assert cleaning.clean_column_names(df, ["id"]).columns == ["id", "a", "A_2", "x.y"]
+    r = cleaning.clean_table(spark.createDataFrame([(1, "q", "w")], ["id", " name ", "name"]), ["id"])
+    assert r.table.columns == ["id", "name", "name_2"]
+
+
+def test_audit_by_group_equals_cleaning_each_group_alone(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for upload in (1, 2, 3):
+        fmt = {1: "2024-01-%02d", 2: "%d/1/2024", 3: "Jan %d, 2024"}[upload]
+        for line in range(30 + upload * 7):
+            day = rng.randint(1, 28)
+            date = fmt % day if rng.random() > 0.1 else rng.choice(["TBD", "", "nan", "45321", " 2024-01-05 "])
+            qty = rng.choice(["1", "2", "3.0", " 4 ", "x"]) if upload != 3 else rng.choice(["1", "2", "y", "z"])
+            region = rng.choice([" North", "north", "nan", None, "South"])
+            rows.append((upload, line, date, qty, region))
+            if rng.random() < 0.1:
+                rows.append((upload, line, date, qty, region))
+        rows.append((upload, 999, None, None, None))
+    df = spark.createDataFrame(rows, "upload_id long, line_no long, d string, q string, r string")
+    got = {r["upload_id"]: r for r in cleaning.audit_by_group(df, "upload_id", ["upload_id", "line_no"]).collect()}
+    for upload in (1, 2, 3):
+        alone = cleaning.clean_table(df.where(F.col("upload_id") == upload).drop("upload_id"), ["line_no"])
+        g = got[upload]
+        assert g["rows_before"] == alone.rows_before and g["rows_after"] == alone.rows_after
+        assert g["cols_after"] == len(alone.kept_columns) and g["duplicates_removed"] == alone.duplicates_removed
+        assert g["date_columns"] == list(alone.date_columns) and g["numeric_columns"] == list(alone.numeric_columns)
