@@ -7,7 +7,7 @@ the small result to a calendar or a dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,16 @@ def period_label(start: Column, freq: str) -> Column:
     return F.last_day(F.add_months(start, 11))
 
 
+def period_before(start: Column, freq: str) -> Column:
+    """Start of the period before the one starting at ``start``."""
+    p = period_name(freq)
+    if p == "day":
+        return F.date_sub(start, 1)
+    if p == "week":
+        return F.date_sub(start, 7)
+    return F.add_months(start, -{"month": 1, "quarter": 3, "year": 12}[p])
+
+
 def nth_period_label_after(label: Column, k: Column, freq: str) -> Column:
     """The label k periods after ``label``."""
     p = period_name(freq)
@@ -75,12 +85,6 @@ def aggregate_expr(agg: str | Column, value: Column) -> Column:
     return fns[a](value)
 
 
-def calendar(bounds: DataFrame, freq: str, keys: list[str] = ()) -> DataFrame:
-    """Every period start between ``first`` and ``last`` (inclusive) of each group."""
-    step = F.expr(STEPS[period_name(freq)])
-    return bounds.select(*keys, F.explode(F.sequence("first", "last", step)).alias("start"))
-
-
 def trend(
     df: DataFrame, date_col: str, value_col: str, freq: str = "month", agg: str | Column = "sum",
     keys: list[str] = (), keep_empty: bool = True,
@@ -102,10 +106,17 @@ def trend(
         aggregate_expr(agg, F.col("_v")).cast("double").alias("value")
     )
     if keep_empty:
-        bounds = grouped.groupBy(*keys).agg(F.min("start").alias("first"), F.max("start").alias("last"))
-        grouped = calendar(bounds, freq, keys).join(grouped, keys + ["start"], "left")
-        if isinstance(agg, str) and agg.lower() in ZERO_WHEN_EMPTY:
-            grouped = grouped.withColumn("value", F.coalesce("value", F.lit(0.0)))
+        # Each present period emits itself and the empty periods up to the
+        # next present one (a window over one row per period), so the table
+        # is scanned and shuffled once and no calendar join is needed.
+        nxt = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
+        until = F.when(nxt.isNull(), F.col("start")).otherwise(period_before(nxt, freq))
+        step = F.expr(STEPS[period_name(freq)])
+        filled = grouped.withColumn("_until", until).select(
+            *keys, "value", F.posexplode(F.sequence(F.col("start"), F.col("_until"), step)).alias("_i", "_p"))
+        empty = F.lit(0.0) if isinstance(agg, str) and agg.lower() in ZERO_WHEN_EMPTY else F.lit(None).cast("double")
+        grouped = filled.select(*keys, F.col("_p").alias("start"),
+                                F.when(F.col("_i") == 0, F.col("value")).otherwise(empty).alias("value"))
     return grouped.select(*keys, period_label(F.col("start"), freq).alias("period"), "value")
 
 
@@ -148,26 +159,23 @@ def histogram(df: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
         raise ValueError("bins must be at least 1")
     vtype = df.schema[value_col].dataType
     v = clean_value(value_col, vtype).cast("double")
-    finite = df.select(v.alias("v")).where(
-        F.col("v").isNotNull() & (F.abs("v") < float("inf"))
-    )
-    bounds = finite.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("lo").isNotNull())
-    bounds = bounds.select(
-        "lo", "hi", F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.lit(bins)).alias("nb")
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.col("nb"))
-    edges = bounds.select("lo", "hi", "nb", "w", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin")).select(
-        "bin", "nb",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower_edge"),
-        F.when(F.col("bin") == F.col("nb"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("upper_edge"),
+    finite = df.select(v.alias("v")).where(F.col("v").isNotNull() & (F.abs("v") < float("inf")))
+    spark = df.sparkSession
+    # One global aggregate decides the bin edges; its single row comes back as numbers.
+    lo, hi = finite.agg(F.min("v"), F.max("v")).first()
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lower_edge double, upper_edge double, n bigint")
+    nb = 1 if lo == hi else bins
+    w = (hi - lo) / nb
+    edges = spark.range(1, nb + 1).select(F.col("id").cast("int").alias("bin")).select(
+        "bin",
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower_edge"),
+        F.when(F.col("bin") == nb, F.lit(hi)).otherwise(F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper_edge"),
     )
-    # The bounds are one row; they reach every task as a scalar subquery.
-    one = bounds.select(F.struct("lo", "nb", "w").alias("b")).scalar()
-    lo, nb, w = one["lo"], one["nb"], one["w"]
-    guess = F.when(w > 0, F.floor((F.col("v") - lo) / w).cast("int") + 1).otherwise(F.lit(1))
-    b0 = F.least(F.greatest(guess, F.lit(1)), nb)
-    placed = finite.select("v", b0.alias("b0"))
-    lower = lo + (F.col("b0") - 1) * w
-    upper = lo + F.col("b0") * w
+    guess = F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int") + 1 if w > 0 else F.lit(1)
+    placed = finite.select("v", F.least(F.greatest(guess, F.lit(1)), F.lit(nb)).alias("b0"))
+    lower = F.lit(lo) + (F.col("b0") - 1) * F.lit(w)
+    upper = F.lit(lo) + F.col("b0") * F.lit(w)
     b = (
         F.when((F.col("b0") > 1) & (F.col("v") < lower), F.col("b0") - 1)
         .when((F.col("b0") < nb) & (F.col("v") >= upper), F.col("b0") + 1)
