@@ -391,7 +391,9 @@ def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     before = before.select(group, "rows_before", "_nonempty", cols_after.cast("int").alias("cols_after"))
 
     trimmed = trim_cells(drop_empty_rows(df, cols), texts)
-    deduped = drop_duplicates(trimmed, [group] + cols, keys)
+    # Both the number counts and the date samples read the deduplicated rows:
+    # materialise them once in the checkpoint folder instead of shuffling twice.
+    deduped = drop_duplicates(trimmed, [group] + cols, keys).checkpoint()
     numbers = numeric_decision(score_numbers(deduped, texts, [group]))
     dates = score_date_formats(first_values(deduped, texts, keys, groups=[group]), [group])
     decided = numbers.join(dates.select(group, "column_name", "is_date"), [group, "column_name"], "left").select(

@@ -101,7 +101,7 @@ def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cells = _csv_cells(spark, tables_dir).select(
         "upload_id", "record_no", "position", "column_name", clean_cell(F.col("value")).alias("value")
-    )
+    ).checkpoint()
     keys = ["upload_id", "position", "column_name"]
     w = Window.partitionBy(*keys).orderBy("record_no")
     first = (cells.where(F.col("value").isNotNull()).withColumn("_rn", F.row_number().over(w))
