@@ -57,9 +57,10 @@ def split_record(text: Column) -> Column:
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """(upload_id, record_no, text): lines joined into records; record 0 is the header.
+    """(upload_id, record_no, first_line, text): lines joined into records.
 
-    Identical repeated (upload_id, line_no) lines count once.
+    Record 0 is the header when it starts at line 0.  Identical repeated
+    (upload_id, line_no) lines count once.
     """
     ls = lines.dropDuplicates(["upload_id", "line_no"])
     ls = ls.withColumn("_odd", ((F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2).cast("long"))
@@ -69,7 +70,10 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     parts = ls.groupBy("upload_id", (F.col("_rec") - 1).alias("record_no")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
     )
-    return parts.select("upload_id", "record_no", F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
+    return parts.select(
+        "upload_id", "record_no", F.col("_lines")[0]["line_no"].alias("first_line"),
+        F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"),
+    )
 
 
 def header_cells(records: DataFrame) -> DataFrame:
@@ -78,8 +82,10 @@ def header_cells(records: DataFrame) -> DataFrame:
     column_name is the raw name without surrounding white space; a blank
     name becomes '_cN' (N its 0-based position); a name equal, ignoring
     case, to an earlier one of the same upload gets '_2', '_3', ...
+    An upload without line 0 has no header.
     """
-    head = records.where(F.col("record_no") == 0).select("upload_id", F.posexplode(split_record(F.col("text"))).alias("position", "raw_name"))
+    header = records.where((F.col("record_no") == 0) & (F.col("first_line") == 0))
+    head = header.select("upload_id", F.posexplode(split_record(F.col("text"))).alias("position", "raw_name"))
     stripped = strip_ws(F.col("raw_name"))
     named = head.withColumn("_name", F.when(stripped == "", F.concat(F.lit("_c"), F.col("position").cast("string"))).otherwise(stripped))
     w = Window.partitionBy("upload_id", F.lower("_name")).orderBy("position")

@@ -111,3 +111,11 @@ def test_current_upload_ties_go_to_larger_id(spark):
     t = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([(5, "f", "u", t), (9, "f", "u", t)], "upload_id long, file_name string, uploader string, received_at timestamp_ntz")
     assert [r["upload_id"] for r in uploads.current_uploads(df).collect()] == [9]
+
+
+def test_upload_without_line_zero_has_no_header_or_cells(spark):
+    rows = [(7, 1, "a,b"), (7, 2, "1,2"), (8, 0, "x"), (8, 1, "5")]
+    df = spark.createDataFrame(rows, csv_lines.LINE_SCHEMA)
+    recs = csv_lines.assemble_records(df)
+    assert [r["upload_id"] for r in csv_lines.header_cells(recs).collect()] == [8]
+    assert sorted(tuple(r) for r in csv_lines.parse_csv_cells(df).collect()) == [(8, 1, 0, "x", "5")]
