@@ -1,4 +1,5 @@
 import csv
+import os
 import datetime as dt
 import io
 
@@ -119,3 +120,43 @@ def test_upload_without_line_zero_has_no_header_or_cells(spark):
     recs = csv_lines.assemble_records(df)
     assert [r["upload_id"] for r in csv_lines.header_cells(recs).collect()] == [8]
     assert sorted(tuple(r) for r in csv_lines.parse_csv_cells(df).collect()) == [(8, 1, 0, "x", "5")]
+
+
+def test_csv_ingestion_matches_python_csv_on_stored_uploads(spark, tables_root):
+    import pandas as pd
+    from tablelens.plans import uploads as upload_jobs
+    sf = os.path.join(tables_root, "sf0.001")
+    lines = pd.read_parquet(os.path.join(sf, "upload_lines.parquet")).drop_duplicates(["upload_id", "line_no"])
+    known = set(pd.read_parquet(os.path.join(sf, "uploads.parquet"))["upload_id"])
+    expected = []
+    for uid, part in lines.groupby("upload_id"):
+        part = part.sort_values("line_no")
+        if uid not in known or part["line_no"].iloc[0] != 0:
+            continue
+        expected += [(uid, *cell) for cell in _reference_cells("\n".join(part["line"]))]
+    got = [tuple(r) for r in upload_jobs.ingest_csv_uploads(spark, sf).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_workbook_ingestion_matches_plain_python_on_stored_cells(spark, tables_root):
+    import pandas as pd
+    from tablelens.plans import uploads as upload_jobs
+    sf = os.path.join(tables_root, "sf0.001")
+    cells = pd.read_parquet(os.path.join(sf, "sheet_cells.parquet"))
+    cells = cells[cells["sheet_no"] == 0]
+    expected = []
+    for uid, part in cells.groupby("upload_id"):
+        header = {int(r.col_no): r.text.strip() for r in part[part["row_no"] == 0].itertuples()}
+        by_cell = {(int(r.row_no), int(r.col_no)): (r.kind, r.text) for r in part.itertuples()}
+        for row_no in sorted({int(r) for r in part["row_no"] if r >= 1}):
+            for col_no, name in header.items():
+                kind, text = by_cell.get((row_no, col_no), (None, None))
+                if kind == "e":
+                    text = None
+                elif kind == "d" and text is not None and text.isdigit():
+                    text = str(dt.date(1899, 12, 30) + dt.timedelta(days=int(text)))
+                elif kind == "b":
+                    text = {"1": "true", "0": "false"}.get(text, text)
+                expected.append((uid, row_no, col_no, name, text))
+    got = [tuple(r) for r in upload_jobs.ingest_workbooks(spark, sf).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
