@@ -121,3 +121,74 @@ def test_clean_ledger_matches_brute_force(spark, tables_root):
     mine = sorted((norm(tuple(r)) for r in got.collect()), key=lambda r: (r[0], r[1]))
     assert len(mine) == len(expected)
     assert mine == [norm(r) for r in expected]
+
+
+def _sf(tables_root):
+    return os.path.join(tables_root, "sf0.001")
+
+
+def test_audit_each_upload_matches_brute_force(spark, tables_root):
+    pdf = pd.read_parquet(os.path.join(_sf(tables_root), "ledger_rows.parquet"))
+    got = {r["upload_id"]: r for r in ledger.audit_each_upload(spark, _sf(tables_root)).collect()}
+    assert set(got) == set(pdf["upload_id"])
+    for uid, part in pdf.groupby("upload_id"):
+        kept, types, rows = brute_force_clean(part.reset_index(drop=True))
+        nonempty = sum(1 for r in part.drop(columns=["upload_id", "line_no"]).itertuples(index=False)
+                       if any(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in r))
+        g = got[uid]
+        assert (g["rows_before"], g["rows_after"], g["cols_after"]) == (len(part), len(rows), len(kept) if rows else 0), uid
+        assert g["duplicates_removed"] == nonempty - len(rows), uid
+        assert g["date_columns"] == [c for c in kept if types.get(c, ("",))[0] == "date"], uid
+        assert g["numeric_columns"] == [c for c in kept if types.get(c, ("",))[0] in ("bigint", "double")], uid
+
+
+def test_quarantine_counts_are_new_nulls(spark, tables_root):
+    from pyspark.sql import functions as F
+    sf = _sf(tables_root)
+    cleaned = ledger.clean_ledger(spark, sf)
+    q = {r["column_name"]: r["count"] for r in ledger.quarantine_unparsed_cells(spark, sf).groupBy("column_name").count().collect()}
+    deduped = spark.read.parquet(ledger.clean_ledger_tables(spark, sf)["deduplicated"])
+    for c in ("order_date", "units", "unit_price", "revenue"):
+        after = cleaned.where(F.col(c).isNull()).count()
+        before = deduped.where(F.col(c).isNull()).count()
+        assert q.get(c, 0) == after - before, c
+
+
+def test_questions_over_cleaned_ledger_match_brute_force(spark, tables_root):
+    sf = _sf(tables_root)
+    pdf = pd.read_parquet(os.path.join(sf, "ledger_rows.parquet"))
+    kept, _, rows = brute_force_clean(pdf)
+    cleaned = pd.DataFrame(rows, columns=["upload_id", "line_no"] + kept)
+    rev = cleaned.assign(revenue=cleaned["revenue"].astype(float))
+    by_region = rev.dropna(subset=["region"]).groupby("region")["revenue"].sum(min_count=0).fillna(0.0)
+    top = sorted(by_region.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r["category"], r["value"]) for r in ledger.best_region(spark, sf).collect()]
+    assert [c for c, _ in got] == [c for c, _ in top] and all(abs(a[1] - b[1]) < 1e-6 for a, b in zip(got, top))
+    cust = rev.dropna(subset=["customer"]).groupby("customer").agg(revenue=("revenue", "sum"), n_rows=("revenue", "size"))
+    exp = sorted(((k, v.revenue, v.n_rows) for k, v in cust.iterrows()), key=lambda t: (-t[1], t[0]))[:10]
+    got = [tuple(r) for r in ledger.top_customers(spark, sf).collect()]
+    assert [(a[0], a[2]) for a in got] == [(b[0], b[2]) for b in exp]
+    monthly = rev.dropna(subset=["order_date", "revenue"])
+    sums = monthly.groupby(monthly["order_date"].dt.to_period("M"))["revenue"].sum()
+    periods = pd.period_range(sums.index.min(), sums.index.max(), freq="M")
+    values = [float(sums.get(p, 0.0)) for p in periods]
+    got = sorted((r["period"], r["value"], r["series"]) for r in ledger.forecast_monthly_revenue(spark, sf).collect())
+    actual = [(p, v) for p, v, s in got if s == "Actual"]
+    assert [p for p, _ in actual] == [p.end_time.date() for p in periods]
+    assert all(abs(a - b) < 1e-6 for (_, a), b in zip(actual, values))
+    import numpy as np
+    slope, icpt = np.polyfit(np.arange(len(values)), values, 1)
+    (fp, fv, _), = [g for g in got if g[2] == "Forecast"]
+    assert abs(fv - max(icpt + slope * len(values), 0.0)) < 1e-6 * max(1.0, abs(fv))
+
+
+def test_latest_upload_per_file_matches_brute_force(spark, tables_root):
+    sf = _sf(tables_root)
+    ups = pd.read_parquet(os.path.join(sf, "uploads.parquet"))
+    rows = pd.read_parquet(os.path.join(sf, "ledger_rows.parquet"))
+    ups["file"] = ups["file_name"].str.strip()
+    current = set(ups.sort_values(["received_at", "upload_id"]).groupby(["uploader", "file"]).tail(1)["upload_id"])
+    exp = sorted(rows[rows["upload_id"].isin(current)][["upload_id", "line_no"]].itertuples(index=False, name=None))
+    from tablelens.plans import uploads as upload_jobs
+    got = sorted((r["upload_id"], r["line_no"]) for r in upload_jobs.latest_upload_per_file(spark, sf).collect())
+    assert got == exp
