@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.text import clean_cell, dropped_by_latin1, strip_ws, to_latin1
+from tablelens.functions.text import dropped_by_latin1, strip_ws, to_latin1
 from tablelens.operators import aggregates, cleaning, forecast, profiling
 from tablelens.sources.tables import local_path, new_run_dir, read_table, table_path
 

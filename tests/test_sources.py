@@ -3,7 +3,6 @@ import os
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
 
 from tablelens.sources import csv_lines, uploads, workbooks
 from tablelens.functions.text import MISSING_TOKENS

@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tablelens.streaming import ledger as ledger_stream
 from tablelens.streaming import reports as report_stream
