@@ -115,35 +115,39 @@ def _packed_key(df: DataFrame, keys: list[str], ranges: dict[str, tuple] | None)
 
 
 def drop_duplicates(
-    df: DataFrame, columns: list[str], keys: list[str], ranges: dict[str, tuple] | None = None
+    df: DataFrame, columns: list[str], keys: list[str], ranges: dict[str, tuple] | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct tuple of ``columns``: the one with the smallest ``keys``.
 
     Exact repeats of that row collapse to one.  Column order is kept.
     Identical rows are merged map-side before the shuffle.  With the key
     ranges known (see ``key_ranges``) two integer keys are packed into
-    one number so that the aggregate stays hash based.
+    one number so that the aggregate stays hash based.  ``extra`` maps
+    output names to aggregates over each set of equal rows; they follow
+    the original columns.
     """
+    extra = extra or {}
+    extras = [e.alias(n) for n, e in extra.items()]
+    order = [col(c) for c in df.columns if c in columns or c in keys] + [F.col(n) for n in extra]
     rest = [k for k in keys if k not in columns]
+    group = [col(c) for c in columns]
     packed = _packed_key(df, rest, ranges)
     if packed is not None:
         (lo1, _), (lo2, _) = ranges[rest[0]], ranges[rest[1]]
-        out = df.groupBy(*[col(c) for c in columns]).agg(F.min(packed).alias("_first"))
+        out = df.groupBy(*group).agg(F.min(packed).alias("_first"), *extras)
         base = F.lit(str(10**19)).cast("decimal(38,0)")
         k1 = (F.floor(F.col("_first") / base) + F.lit(lo1)).cast("bigint")
         k2 = (F.col("_first") % base + F.lit(lo2)).cast("bigint")
         types = {f.name: f.dataType for f in df.schema.fields}
         out = out.select(k1.cast(types[rest[0]]).alias(rest[0]), k2.cast(types[rest[1]]).alias(rest[1]),
-                         *[col(c) for c in columns])
-        return out.select(*[col(c) for c in df.columns])
+                         *group, *[F.col(n) for n in extra])
+        return out.select(*order)
     if len(rest) == 1:
-        out = df.groupBy(*[col(c) for c in columns]).agg(F.min(col(rest[0])).alias(rest[0]))
-        return out.select(*[col(c) for c in df.columns])
-    first = F.min(F.struct(*[col(k) for k in rest])).alias("_first")
-    out = df.groupBy(*[col(c) for c in columns]).agg(first)
-    return out.select(*[F.col(f"_first.{k}").alias(k) for k in rest], *[col(c) for c in columns]).select(
-        *[col(c) for c in df.columns]
-    )
+        out = df.groupBy(*group).agg(F.min(col(rest[0])).alias(rest[0]), *extras)
+        return out.select(*order)
+    out = df.groupBy(*group).agg(F.min(F.struct(*[col(k) for k in rest])).alias("_first"), *extras)
+    return out.select(*[F.col(f"_first.{k}").alias(k) for k in rest], *group, *[F.col(n) for n in extra]).select(*order)
 
 
 # ---------------------------------------------------------------- dates
@@ -318,24 +322,36 @@ def clean_table(df: DataFrame, keys: list[str], materialize=None) -> CleanedTabl
     spark = df.sparkSession
     df = clean_column_names(df, keys)
     cols = data_columns(df, keys)
-    # Pass 1: shape and which columns hold anything.
+    # Pass 1 reads only the key columns: the row count and the key ranges.
     stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(any_present(cols)).alias("_nonempty"),
-        *[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        F.count(F.lit(1)).alias("_rows"),
         *[x for i, k in enumerate(keys) for x in (F.min(col(k)).alias(f"lo{i}"), F.max(col(k)).alias(f"hi{i}"))],
     ).first()
-    rows_before, nonempty = stats["_rows"], stats["_nonempty"]
+    rows_before = stats["_rows"]
     ranges = {k: (stats[f"lo{i}"], stats[f"hi{i}"]) for i, k in enumerate(keys)}
-    kept = [c for i, c in enumerate(cols) if stats[f"n{i}"] > 0] if nonempty else list(cols)
-    texts = text_columns(df, kept)
 
-    trimmed = trim_cells(drop_empty_rows(df, cols).select(*[col(c) for c in keys + kept]), texts)
-    deduped = drop_duplicates(trimmed, kept, keys, ranges)
+    # The one full read: drop empty rows, trim, deduplicate.  Each distinct
+    # row carries how many rows it stands for and a bit mask of which raw
+    # cells were present (a column of only 'nan' is not an empty column).
+    masks = {}
+    for j in range(0, len(cols), 62):
+        bits = [F.when(col(c).isNotNull(), F.lit(1 << (i - j))).otherwise(F.lit(0)) for i, c in enumerate(cols[j:j + 62], j)]
+        masks[f"_mask{j // 62}"] = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("bigint")
+    marked = drop_empty_rows(df, cols).select(*[col(c) for c in keys + cols],
+                                              *[m.alias(f"_raw{n}") for n, m in masks.items()])
+    trimmed = trim_cells(marked, text_columns(df, cols))
+    extra = {"_copies": F.count(F.lit(1)), **{n: F.bit_or(f"_raw{n}") for n in masks}}
+    deduped = drop_duplicates(trimmed, cols, keys, ranges, extra)
     deduped = materialize(deduped) if materialize else deduped.checkpoint()
 
-    # Pass 2: number hits over all deduplicated rows, and the date samples.
-    scores = numeric_decision(score_numbers(deduped, texts)).collect()
-    rows_after = scores[0]["n_rows"] if scores else deduped.count()
+    # Pass 2 reads the deduplicated rows: shape, kept columns, numbers, date samples.
+    shape = deduped.agg(F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_nonempty"),
+                        *[F.bit_or(n).alias(n) for n in masks]).first()
+    rows_after, nonempty = shape["_rows"], shape["_nonempty"] or 0
+    present = [c for i, c in enumerate(cols) if (shape[f"_mask{i // 62}"] or 0) >> (i % 62) & 1]
+    kept = present if nonempty else list(cols)
+    texts = text_columns(df, kept)
+    scores = numeric_decision(score_numbers(deduped, texts)).collect() if texts and rows_after else []
     dates: dict[str, str] = {}
     if texts and rows_after:
         samples = first_values(deduped, texts, keys)

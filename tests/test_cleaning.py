@@ -213,3 +213,10 @@ def test_audit_by_group_equals_cleaning_each_group_alone(spark):
         assert g["rows_before"] == alone.rows_before and g["rows_after"] == alone.rows_after
         assert g["cols_after"] == len(alone.kept_columns) and g["duplicates_removed"] == alone.duplicates_removed
         assert g["date_columns"] == list(alone.date_columns) and g["numeric_columns"] == list(alone.numeric_columns)
+
+
+def test_column_of_only_nan_text_is_kept_as_missing(spark):
+    rows = [(1, "a", "nan", None), (2, "b", " nan ", None), (3, "b", "nan", None)]
+    r = cleaning.clean_table(spark.createDataFrame(rows, "id int, s string, n string, e string"), ["id"])
+    assert r.kept_columns == ["s", "n"] and r.rows_after == 2 and r.duplicates_removed == 1
+    assert sorted(tuple(x) for x in r.table.collect()) == [(1, "a", None), (2, "b", None)]
