@@ -399,17 +399,26 @@ def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     keys = [group] + [o for o in order if o != group]
     cols = data_columns(df, keys)
     texts = text_columns(df, cols)
-    before = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(any_present(cols)).alias("_nonempty"),
-        *[F.count(col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-    )
-    cols_after = reduce(lambda a, b: a + b, [F.when(F.col(f"_n{i}") > 0, 1).otherwise(0) for i in range(len(cols))])
-    before = before.select(group, "rows_before", "_nonempty", cols_after.cast("int").alias("cols_after"))
-
-    trimmed = trim_cells(drop_empty_rows(df, cols), texts)
+    # Only the group column is read for the raw row counts; everything else
+    # comes from the one full read that trims and deduplicates, where each
+    # distinct row carries its row count and which raw cells were present.
+    before = df.groupBy(group).agg(F.count(F.lit(1)).alias("rows_before"))
+    masks = {}
+    for j in range(0, len(cols), 62):
+        bits = [F.when(col(c).isNotNull(), F.lit(1 << (i - j))).otherwise(F.lit(0)) for i, c in enumerate(cols[j:j + 62], j)]
+        masks[f"_mask{j // 62}"] = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("bigint")
+    marked = drop_empty_rows(df, cols).select(*[col(c) for c in keys + cols],
+                                              *[m.alias(f"_raw{n}") for n, m in masks.items()])
+    trimmed = trim_cells(marked, texts)
+    extra = {"_copies": F.count(F.lit(1)), **{n: F.bit_or(f"_raw{n}") for n in masks}}
     # Both the number counts and the date samples read the deduplicated rows:
     # materialise them once in the checkpoint folder instead of shuffling twice.
-    deduped = drop_duplicates(trimmed, [group] + cols, keys).checkpoint()
+    deduped = drop_duplicates(trimmed, [group] + cols, keys, extra=extra).checkpoint()
+    shape = deduped.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows_after"), F.sum("_copies").alias("_nonempty"),
+        reduce(lambda a, b: a + b, [F.bit_count(F.bit_or(n)) for n in masks]).cast("int").alias("cols_after"),
+    )
+    before = before.join(shape, group, "left")
     numbers = numeric_decision(score_numbers(deduped, texts, [group]))
     dates = score_date_formats(first_values(deduped, texts, keys, groups=[group]), [group])
     decided = numbers.join(dates.select(group, "column_name", "is_date"), [group, "column_name"], "left").select(
@@ -423,12 +432,13 @@ def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
         return F.transform(F.array_sort(picked), lambda x: x["column_name"])
 
     per_group = decided.groupBy(group).agg(
-        F.max("n_rows").alias("rows_after"), names("is_date").alias("date_columns"), names("is_number").alias("numeric_columns"),
+        names("is_date").alias("date_columns"), names("is_number").alias("numeric_columns"),
     )
     empty = F.array().cast("array<string>")
     return before.join(per_group, group, "left").select(
         group, F.col("rows_before").cast("bigint").alias("rows_before"), F.lit(len(cols)).cast("int").alias("cols_before"),
-        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"), "cols_after",
-        (F.col("_nonempty") - F.coalesce("rows_after", F.lit(0))).cast("bigint").alias("duplicates_removed"),
+        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
+        F.coalesce("cols_after", F.lit(0)).cast("int").alias("cols_after"),
+        (F.coalesce("_nonempty", F.lit(0)) - F.coalesce("rows_after", F.lit(0))).cast("bigint").alias("duplicates_removed"),
         F.coalesce("date_columns", empty).alias("date_columns"), F.coalesce("numeric_columns", empty).alias("numeric_columns"),
     )
