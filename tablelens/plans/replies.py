@@ -62,7 +62,7 @@ def run_model_sql(spark: SparkSession, tables_dir: str, parallelism: int = 8) ->
     """Check every SQL reply against the cleaned ledger exposed as 'data'.
 
     Replies are reduced to statements and de-duplicated in Spark; each
-    distinct statement is planned once on the driver (planning cannot
+    distinct statement is planned once on the Spark driver (planning cannot
     run on executors), streaming the statements partition by partition,
     and a statement that plans is run to count its rows.  Several
     statements are in flight at once, each as its own Spark job.

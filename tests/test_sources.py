@@ -18,7 +18,7 @@ def _lines(spark, files: dict[int, str], repeat: tuple = ()):
     return spark.createDataFrame(rows, csv_lines.LINE_SCHEMA)
 
 
-def _reference_cells(content: str):
+def _python_csv_cells(content: str):
     """Brute force with Python's csv module: same header and missing-value rules."""
     records = list(csv.reader(io.StringIO(content)))
     header = records[0]
@@ -51,7 +51,7 @@ def test_csv_cells_match_python_csv(spark):
     got = csv_lines.parse_csv_cells(df).collect()
     for uid, content in FILES.items():
         mine = sorted([(r["record_no"], r["position"], r["column_name"], r["value"]) for r in got if r["upload_id"] == uid], key=repr)
-        assert mine == _reference_cells(content), uid
+        assert mine == _python_csv_cells(content), uid
 
 
 def test_header_names(spark):
@@ -132,7 +132,7 @@ def test_csv_ingestion_matches_python_csv_on_stored_uploads(spark, tables_root):
         part = part.sort_values("line_no")
         if uid not in known or part["line_no"].iloc[0] != 0:
             continue
-        expected += [(uid, *cell) for cell in _reference_cells("\n".join(part["line"]))]
+        expected += [(uid, *cell) for cell in _python_csv_cells("\n".join(part["line"]))]
     got = [tuple(r) for r in upload_jobs.ingest_csv_uploads(spark, sf).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
