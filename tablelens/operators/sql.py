@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+# Physical operators that pair every row of one side with every row of the other.
+ALL_PAIRS_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
 
 class RefusedStatement(ValueError):
     """The text is not exactly one SELECT statement over ``data``."""
@@ -61,3 +64,14 @@ def check_sql(spark: SparkSession, data: DataFrame, statement: str) -> tuple[str
     except Exception as e:  # any other planning failure is reported, not raised
         return "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
     return "ok", None, df.schema.simpleString()
+
+
+def pairs_all_rows(spark: SparkSession, data: DataFrame, statement: str) -> bool:
+    """Whether the statement's physical plan pairs every row with every row.
+
+    That happens for joins without an equality key (cross joins, pure
+    range conditions); such plans grow with the product of the inputs.
+    The plan comes from an EXPLAIN statement, so nothing is run.
+    """
+    plan = spark.sql("EXPLAIN " + _wrap(statement), data=data).first()[0]
+    return any(op in plan for op in ALL_PAIRS_OPERATORS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions import text
-from tablelens.operators.sql import check_sql, run_sql
+from tablelens.operators.sql import check_sql, pairs_all_rows, run_sql
 from tablelens.plans.ledger import cleaned_ledger
 from tablelens.sources.tables import read_table
 
@@ -52,6 +52,8 @@ def _check_statement(spark: SparkSession, data: DataFrame, sql: str) -> tuple:
     n_rows = None
     if status == "ok":
         try:
+            if pairs_all_rows(spark, data, sql):
+                return sql, "refused", "pairs every row with every row; not run", schema, None
             n_rows = run_sql(spark, data, sql).count()
         except Exception as e:  # a statement that plans but fails at run time is reported
             status, error, schema = "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
@@ -64,7 +66,8 @@ def run_model_sql(spark: SparkSession, tables_dir: str, parallelism: int = 8) ->
     Replies are reduced to statements and de-duplicated in Spark; each
     distinct statement is planned once on the Spark driver (planning cannot
     run on executors), streaming the statements partition by partition,
-    and a statement that plans is run to count its rows.  Several
+    and a statement that plans is run to count its rows, unless its plan
+    pairs every row with every row (such a statement is refused).  Several
     statements are in flight at once, each as its own Spark job.
     Result per reply: status 'ok', 'refused' (not a single query, or
     empty) or 'error' (does not analyse or fails), the error text, the

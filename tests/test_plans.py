@@ -80,3 +80,27 @@ def test_results_do_not_change_under_repartition(spark):
     b = sorted(map(tuple, profiling.numeric_summary(df.repartition(7)).collect()), key=repr)
     for x, y in zip(a, b):
         assert x[:2] == y[:2] and all((u is None and v is None) or abs(u - v) < 1e-9 for u, v in zip(x[2:], y[2:]))
+
+
+def _plan_text(df):
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_trend_reads_two_columns_once(spark, sf001):
+    from tablelens.plans import register
+    plan = _plan_text(register.trend_month(spark, sf001))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas == ["ReadSchema: struct<business_day:date,gross_sales:double>"]
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    from tablelens.plans import register
+    plan = _plan_text(register.sql_filter_project(spark, sf001))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("EqualTo(promo,true)" in p and "GreaterThanOrEqual(business_day" in p for p in pushed)
+    assert any("StringStartsWith(store_code,ST-0)" in p for p in pushed)

@@ -23,3 +23,11 @@ def test_reports_analysis_errors(spark):
     data = spark.createDataFrame([(1,)], "x int")
     status, error, _ = check_sql(spark, data, "SELECT strftime('%Y', x) FROM data")
     assert status == "error" and error
+
+
+def test_all_pairs_plans_are_detected(spark):
+    from tablelens.operators.sql import pairs_all_rows
+    data = spark.createDataFrame([(i, i % 3) for i in range(50)], "x int, g int")
+    assert pairs_all_rows(spark, data, "SELECT a.x, b.x FROM data a, data b")
+    assert pairs_all_rows(spark, data, "SELECT a.x FROM data a JOIN data b ON a.x < b.x;")
+    assert not pairs_all_rows(spark, data, "SELECT a.x FROM data a JOIN data b ON a.g = b.g")
