@@ -1,10 +1,10 @@
 """Documents whose sets of word n-grams overlap, joined exactly and grouped into components.
 
 1. Documents with equal sets become one class, so copies are compared once.
-2. Min-hash keys bring most near copies together; each class is compared with one
-   other class of its key, which already joins large groups by few comparisons.
-3. Two sets with similarity t share an n-gram among the rarest (1 - t) of either.
-   Classes still apart that share such an n-gram are searched by a signature tree:
+2. Pairs of min-hash keys bring most near copies together; each class is compared with
+   one other class of its key, which already joins large groups by few comparisons.
+3. Two sets with similarity t share k n-grams among the rarest (1 - t) of either and k
+   more.  Classes still apart that share such an n-gram are searched by a signature tree:
    nodes hold the union of their members' token bitmaps and their range of sizes,
    and a pair of nodes is opened only if sets in them could overlap enough.
 4. What the tree leaves is compared exactly.
@@ -16,8 +16,10 @@ makes the components exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ _KEYS = 4
 _LEAF = 16
 _COMMON = 200_000
 _COMPARED_TOGETHER = 4096
+_SHARED_PART = 50
+_FILTER_BITS = 1 << 23
 _OPENED_TOGETHER = 1 << 14
 
 
@@ -102,7 +106,7 @@ def _describe(docs: DataFrame, n: int, threshold: float) -> DataFrame:
                         place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                         frequent = np.where(common[place] == grams, counts[place], 0)
                 order = np.lexsort((grams, frequent, owner))
-                rarest = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + (size > 0)
+                rarest = np.minimum(size, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + _least_shared(size))
                 mine = order[np.arange(len(grams)) - np.repeat(first[:-1], size) < np.repeat(rarest, size)]
                 lists = lambda x, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.ascontiguousarray(x).view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays([
@@ -114,6 +118,27 @@ def _describe(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, bits binary, rarest array<long>")
 
 
+def _least_shared(size: np.ndarray) -> np.ndarray:
+    """How many of its rarest n-grams a set shares with any similar one; chance meetings share fewer."""
+    return size // _SHARED_PART + 1
+
+
+def _mentioned(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those that ``ids`` (column b) doesn't name: a filter of 1 MB for any number of ids."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(_FILTER_BITS))
+    words = (ids.select(slot("b").alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 32).cast("int"))).alias("bits")).toPandas())
+    bits = np.zeros(_FILTER_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+
+    @F.pandas_udf("boolean")
+    def named(slots: pd.Series) -> pd.Series:
+        slots = slots.to_numpy(np.int64)
+        return pd.Series(bits[slots >> 5] >> (slots & 31).astype(np.uint32) & 1 == 1)
+
+    return docs.filter(named(slot("doc_id")))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataFrame:
     """The pairs (a, b) of documents whose exact similarity reaches ``threshold``.
 
@@ -123,7 +148,8 @@ def _links(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataF
     many = pairs.groupBy("a").agg((F.count("*") / _COMPARED_TOGETHER).cast("int").alias("last_slot"))
     to_first = many.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), "last_slot")).alias("slot"))
     to_others = pairs.join(many, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("last_slot") + 1).cast("int").alias("slot"))
-    rows = to_first.union(to_others).join(docs.withColumnRenamed("doc_id", "b"), "b")
+    wanted = to_first.union(to_others)
+    rows = wanted.join(_mentioned(docs, wanted).withColumnRenamed("doc_id", "b"), "b")
     rows = rows.select("a", "b", "text", "slot").repartition("a", "slot").sortWithinPartitions("a", "slot", F.col("a") != F.col("b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,12 +236,13 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         ids, gram, group, size = (rows[c].to_numpy() for c in ("doc_id", "gram", "component_id", "n_shingles"))
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
         starts = np.concatenate([[0], np.flatnonzero(np.diff(gram)) + 1, [len(gram)]])
-        found = []
+        found = [np.zeros((3, 0), np.int64)]
         for s, e in zip(starts[:-1].tolist(), starts[1:].tolist()):
             a, b = SignatureTree(bits[s:e], size[s:e], group[s:e]).pairs(threshold)
-            found.append(np.stack([ids[s:e][a], ids[s:e][b]]))
-        a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-        return pa.RecordBatch.from_pydict({"a": a, "b": b})
+            least = _least_shared(np.minimum(size[s:e][a], size[s:e][b]))
+            found.append(np.stack([np.minimum(ids[s:e][a], ids[s:e][b]), np.maximum(ids[s:e][a], ids[s:e][b]), least]))
+        (a, b, least), shared = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+        return pa.RecordBatch.from_pydict({"a": a, "b": b, "least": least, "shared": shared})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -229,7 +256,8 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         if rest:
             yield propose(rest)
 
-    return rows.mapInArrow(search, "a long, b long").distinct()
+    pairs = rows.mapInArrow(search, "a long, b long, least long, shared long")
+    return pairs.groupBy("a", "b").agg(F.max("least").alias("least"), F.sum("shared").alias("shared")).filter("shared >= least").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -253,7 +281,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
     known = sets.filter("n_shingles > 0 and doc_id is not null")
     first = stored(known.groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("class_id")), "classes")
     classes = known.join(first.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keyed = classes.select("doc_id", F.explode("keys").alias("key"))
+    two = [F.xxhash64(F.lit(k), F.get("keys", F.lit(i)), F.get("keys", F.lit(j))) for k, (i, j) in enumerate(combinations(range(_KEYS), 2))]
+    keyed = classes.select("doc_id", F.explode(F.array(*two)).alias("key"))
     pivots = keyed.groupBy("key").agg(F.min("doc_id").alias("a"))
     pairs = keyed.join(pivots, "key").filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     near = connected_components(_links(stored(pairs, "keyed"), docs, n, threshold))
