@@ -28,7 +28,7 @@ from tablelens.llm.components import connected_components
 from tablelens.llm.words import mix, ngrams_by_text, runs, word_hashes
 from tablelens.sources.tables import new_run_dir
 
-_BITS = 1024
+_BUCKETS, _DEPTH = 512, 4
 _KEYS = 4
 _LEAF = 16
 _COMMON = 200_000
@@ -94,14 +94,18 @@ def _describe(docs: DataFrame, n: int, threshold: float) -> DataFrame:
                 full, starts = np.flatnonzero(size), first[:-1][size > 0]
                 owner = np.repeat(np.arange(b - a), size)
                 total, keys = np.zeros((2, b - a), np.uint64), np.zeros((b - a, _KEYS), np.uint64)
-                bits = np.zeros((b - a, _BITS), bool)
+                bits = np.zeros((b - a, _BUCKETS, _DEPTH), bool)
                 frequent = np.zeros(len(grams), np.int64)
                 if len(grams):
                     total[0, full] = np.add.reduceat(grams, starts)
                     total[1, full] = np.add.reduceat(mix(grams + np.uint64(1)), starts)
                     for k in range(_KEYS):
                         keys[full, k] = np.minimum.reduceat(mix(grams + np.uint64(k + 2)), starts) + np.uint64(k)
-                    bits[owner, (grams >> np.uint64(54)).astype(np.int64)] = True
+                    bucket = (grams >> np.uint64(55)).astype(np.int64)
+                    new = np.flatnonzero(np.diff(owner * _BUCKETS + bucket, prepend=-1))
+                    nth = np.arange(len(grams)) - np.repeat(new, np.diff(np.append(new, len(grams))))
+                    counted = nth < _DEPTH
+                    bits[owner[counted], bucket[counted], nth[counted]] = True
                     if len(common):
                         place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                         frequent = np.where(common[place] == grams, counts[place], 0)
@@ -111,7 +115,7 @@ def _describe(docs: DataFrame, n: int, threshold: float) -> DataFrame:
                 lists = lambda x, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.ascontiguousarray(x).view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[a:b], pa.array(size), pa.array(total[0].view(np.int64)), pa.array(total[1].view(np.int64)),
-                    lists(keys, np.arange(b - a + 1) * _KEYS), pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary()),
+                    lists(keys, np.arange(b - a + 1) * _KEYS), pa.array([x.tobytes() for x in np.packbits(bits.reshape(b - a, -1), axis=1)], pa.binary()),
                     lists(grams[mine], np.concatenate([[0], np.cumsum(rarest)]))],
                     ["doc_id", "n_shingles", "sum_a", "sum_b", "keys", "bits", "rarest"])
 
@@ -175,8 +179,9 @@ def _links(pairs: DataFrame, docs: DataFrame, n: int, threshold: float) -> DataF
 class SignatureTree:
     """Sets under nodes of two, each with the union of bitmaps and the range of sizes.
 
-    A set has ``size`` tokens on fewer bits; two sets share at most their common bits
-    plus the tokens that the first has beyond one per bit.
+    A bitmap counts a set's tokens per bucket: n tokens set the bucket's first n bits.
+    Two sets share at most their common bits plus the tokens that either has beyond
+    a bucket's bits.
     """
 
     def __init__(self, bits: np.ndarray, size: np.ndarray, group: np.ndarray):
