@@ -25,7 +25,7 @@ from tablelens.llm.words import runs
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _UNIT = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+\Z")
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_KNOWN_UNITS, _LONG_UNIT = 600_000, 48
+_KNOWN_UNITS, _LONG_UNIT = 1_200_000, 48
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,7 +50,7 @@ class TextEncoder(dict):
         if len(self) > _KNOWN_UNITS:
             self.clear()
         split = [_UNIT.findall(text) for text in texts]
-        new = list(set().union(*split) - self.keys())
+        new = [unit for unit in set().union(*split) if unit not in self]
         self.update(zip(new, self._ids(new)))
         joining = {unit for unit in new if _OTHER_SPACE.search(unit)}
         out = [b"".join(map(self.__getitem__, units)) for units in split]
