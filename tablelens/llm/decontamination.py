@@ -59,7 +59,11 @@ class _Items:
         self.item_of = np.searchsorted(self.first, self.at, "right") - 1
 
     def keep_rarest(self, counts: np.ndarray) -> None:
-        """Keep the n-gram with the smallest count in each stretch of an item."""
+        """Keep the rarest n-gram in each stretch of an item, of those that the corpus holds.
+
+        An edited copy lacks some n-grams of its item; as seeds they would find nothing.
+        """
+        counts = np.where(counts > 0, counts, np.iinfo(np.int64).max)
         stretch = (self.at - self.first[self.item_of]) // STRETCH
         order = np.lexsort((self.grams[self.gram_of], counts[self.gram_of], stretch, self.item_of))
         new = np.ones(len(order), bool)

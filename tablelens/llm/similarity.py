@@ -296,4 +296,4 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
     joined = connected_components(near.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(far))
     return (sets.select("doc_id", "n_shingles", "sum_a", "sum_b")
             .join(first, ["sum_a", "sum_b"], "left").join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "class_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.coalesce("component_id", "class_id")).otherwise(F.col("doc_id")).alias("component_id")))
