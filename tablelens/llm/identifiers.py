@@ -37,7 +37,11 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, form: str) -> Column:
-    """Leftmost matches with start and end in code points and the two words before."""
+    """Leftmost matches with start and end in code points and the two words before.
+
+    Places add up along the text.  Adding to a list copies it, so a list of n
+    matches grows by blocks of the square root of n.
+    """
     between, values = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
     both = F.arrays_zip(between.alias("before"), values.alias("value"))
 
@@ -50,7 +54,15 @@ def _matches(text: Column, form: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     empty = F.array().cast(_SPAN)
-    spans = F.aggregate(F.filter(both, lambda x: x["value"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
+
+    def in_blocks(rows: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(rows))).cast("int")
+        longer = lambda done, first: F.aggregate(
+            F.slice(rows, first, width), F.struct(done["at"].alias("at"), empty.alias("spans")), add,
+            lambda block: F.struct(block["at"].alias("at"), F.concat(done["spans"], block["spans"]).alias("spans")))
+        return F.aggregate(F.sequence(F.lit(1), F.size(rows), width), F.struct(F.lit(0).alias("at"), empty.alias("spans")), longer)["spans"]
+
+    spans = F.get(F.transform(F.array(F.filter(both, lambda x: x["value"].isNotNull())), in_blocks), 0)
     return F.when(text.rlike(form), spans).otherwise(empty)
 
 
