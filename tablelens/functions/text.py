@@ -22,13 +22,13 @@ MISSING_TOKENS = (
 
 # Typographic characters mapped to ASCII before text is reduced to Latin-1.
 LATIN1_REPLACEMENTS = {
-    "\u2018": "'", "\u2019": "'",  # curly single quotes
-    "\u201c": '"', "\u201d": '"',  # curly double quotes
-    "\u2013": "-", "\u2014": "--",  # en and em dash
-    "\u2026": "...",  # ellipsis
-    "\u2022": "-", "\u25cf": "-", "\u25e6": "-", "\u2023": "-",  # bullets
-    "\u00a0": " ",  # no-break space
-    "\u2192": "->", "\u2190": "<-",  # arrows
+    "\u2018": "'", "\u2019": "'",
+    "\u201c": '"', "\u201d": '"',
+    "\u2013": "-", "\u2014": "--",
+    "\u2026": "...",
+    "\u2022": "-", "\u25cf": "-", "\u25e6": "-", "\u2023": "-",
+    "\u00a0": " ",
+    "\u2192": "->", "\u2190": "<-",
 }
 
 UNSUPPORTED_FILE_MESSAGE = "Unsupported file type. Please upload a CSV or Excel file."

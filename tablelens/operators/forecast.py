@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.aggregates import nth_period_label_after, trend
 
-TOO_SHORT = "Not enough historical data points to build a forecast."
+TOO_SHORT = "A trend needs values in two periods or more."
 
 
 def forecast_history(
@@ -31,11 +31,14 @@ def forecast_history(
     """
     keys = list(keys)
     series = trend(df, date_col, value_col, freq, agg, keys).where(F.col("value").isNotNull())
+    if require_two and not keys:
+        # One row for the whole calendar, also when it is empty, so that the check always runs.
+        whole = series.agg(F.sort_array(F.collect_list(F.struct("period", "value"))).alias("s"))
+        checked = F.when(F.size("s") < 2, F.raise_error(F.lit(TOO_SHORT))).otherwise(F.col("s"))
+        numbered = whole.select(F.posexplode(checked).alias("i", "x"))
+        return numbered.select("x.period", F.col("i").cast("bigint").alias("period_index"), "x.value")
     w = Window.partitionBy(*keys).orderBy("period")
     out = series.withColumn("period_index", (F.row_number().over(w) - 1).cast("bigint"))
-    if require_two and not keys:
-        out = out.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
-        out = out.where(F.when(F.col("_n") < 2, F.raise_error(F.lit(TOO_SHORT))).otherwise(F.lit(True)))
     return out.select(*keys, "period", "period_index", "value")
 
 
@@ -64,8 +67,8 @@ def predict(fit: DataFrame, k: Column, freq: str) -> tuple[Column, Column]:
 
 def forecast_next(fit: DataFrame, h: int = 1, freq: str = "month", keys: list[str] = ()) -> DataFrame:
     """The next h periods of each fitted series: keys..., period, value."""
-    if not 1 <= h <= 120:
-        raise ValueError("h must be between 1 and 120")
+    if h < 1:
+        raise ValueError("h must be 1 or more")
     steps = fit.where(F.col("slope").isNotNull()).select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("k"))
     period, value = predict(steps, F.col("k"), freq)
     return steps.select(*keys, period.alias("period"), value.alias("value"))

@@ -10,17 +10,21 @@ so only a query can parse: DROP, INSERT, SET and a second statement
 are all syntax errors there, and nothing runs before parsing succeeds.
 Inner CTEs and ORDER BY survive.  The table is passed as a DataFrame
 argument, so no catalog table or global view is created or replaced.
-This is a guard against accidents, not a sandbox: functions such as
-``reflect`` and other catalog tables stay reachable.
+Statements that call Java methods (``reflect``) or read files by path
+are refused as well.  This is a guard against accidents, not a sandbox:
+other catalog tables stay reachable.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-# Physical operators that pair every row of one side with every row of the other.
-ALL_PAIRS_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+_TEXT_LITERAL = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", re.DOTALL)
+_JAVA_CALL = re.compile(r"\b(?:try_)?(?:reflect|java_method)\s*\(", re.IGNORECASE)
+_FILE_TABLE = re.compile(r"(?:\bfrom|\bjoin|,)\s*\w+\s*\.\s*`[^`]*[/:]", re.IGNORECASE)
 
 
 class RefusedStatement(ValueError):
@@ -31,6 +35,11 @@ def _wrap(statement: str) -> str:
     body = statement.strip().rstrip(";").strip()
     if not body:
         raise RefusedStatement("empty statement")
+    code = _TEXT_LITERAL.sub("''", body)
+    if _JAVA_CALL.search(code):
+        raise RefusedStatement("calls Java methods")
+    if _FILE_TABLE.search(code):
+        raise RefusedStatement("reads files by path")
     body = body.replace("{", "{{").replace("}", "}}")
     return "WITH data AS (SELECT * FROM {data}) SELECT * FROM (\n" + body + "\n)"
 
@@ -58,20 +67,10 @@ def check_sql(spark: SparkSession, data: DataFrame, statement: str) -> tuple[str
     try:
         df = run_sql(spark, data, statement)
     except RefusedStatement as e:
-        return "refused", str(e).splitlines()[0][:500], None
+        return "refused", str(e), None
     except AnalysisException as e:
-        return "error", str(e).splitlines()[0][:500], None
+        return "error", str(e), None
     except Exception as e:  # any other planning failure is reported, not raised
-        return "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
+        return "error", f"{type(e).__name__}: {e}", None
     return "ok", None, df.schema.simpleString()
 
-
-def pairs_all_rows(spark: SparkSession, data: DataFrame, statement: str) -> bool:
-    """Whether the statement's physical plan pairs every row with every row.
-
-    That happens for joins without an equality key (cross joins, pure
-    range conditions); such plans grow with the product of the inputs.
-    The plan comes from an EXPLAIN statement, so nothing is run.
-    """
-    plan = spark.sql("EXPLAIN " + _wrap(statement), data=data).first()[0]
-    return any(op in plan for op in ALL_PAIRS_OPERATORS)

@@ -10,7 +10,6 @@ monthly revenue, next month's forecast) read the cleaned table.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.text import dropped_by_latin1, strip_ws, to_latin1
 from tablelens.operators import aggregates, cleaning, forecast, profiling
-from tablelens.sources.tables import local_path, new_run_dir, read_table, table_path
+from tablelens.sources.tables import new_run_dir, read_table, table_path
 
 LEDGER_KEYS = ["upload_id", "line_no"]
 # Text columns whose distinct counts are profiled approximately.
@@ -126,12 +125,11 @@ _RUNS: dict[tuple, dict[str, str]] = {}
 _LOCK = threading.Lock()
 
 
-def _source_signature(tables_dir: str) -> tuple:
-    lp = local_path(table_path(tables_dir, "ledger_rows"))
-    if lp is None or not os.path.exists(lp):
-        return ()
-    st = os.stat(lp)
-    return (st.st_mtime_ns, st.st_size)
+def _source_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes when a file of the ledger is added, removed or written again, in any store that Spark reads."""
+    files = spark.read.format("binaryFile").load(table_path(tables_dir, "ledger_rows"))
+    identity = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(identity)).first())
 
 
 def clean_ledger_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -142,7 +140,7 @@ def clean_ledger_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     application a second call for the same unchanged source reuses the
     first run's tables (the cleaned table is the input of many questions).
     """
-    sig = (spark.sparkContext.applicationId, tables_dir, _source_signature(tables_dir))
+    sig = (spark.sparkContext.applicationId, tables_dir, _source_signature(spark, tables_dir))
     with _LOCK:
         if out_dir is None and sig in _RUNS:
             return _RUNS[sig]

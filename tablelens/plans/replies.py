@@ -9,14 +9,15 @@ expressions.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions import text
-from tablelens.operators.sql import check_sql, pairs_all_rows, run_sql
+from tablelens.operators.sql import check_sql, run_sql
 from tablelens.plans.ledger import cleaned_ledger
-from tablelens.sources.tables import read_table
+from tablelens.sources.tables import new_run_dir, read_table
 
 
 def model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,42 +46,45 @@ def plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("reply_id", "kind", text.plain_text(F.col("reply")).alias("body"))
 
 
-def _check_statement(spark: SparkSession, data: DataFrame, sql: str) -> tuple:
+_OUTCOME = "sql_text string, status string, error string, result_schema string, n_rows bigint"
+
+
+def _run_statement(spark: SparkSession, data: DataFrame, sql: str) -> tuple:
+    """The outcome of running a statement to its end, every selected column included."""
     if not sql:
         return sql, "refused", "empty statement", None, None
     status, error, schema = check_sql(spark, data, sql)
-    n_rows = None
-    if status == "ok":
-        try:
-            if pairs_all_rows(spark, data, sql):
-                return sql, "refused", "pairs every row with every row; not run", schema, None
-            n_rows = run_sql(spark, data, sql).count()
-        except Exception as e:  # a statement that plans but fails at run time is reported
-            status, error, schema = "error", f"{type(e).__name__}: {str(e).splitlines()[0][:480] if str(e) else ''}", None
-    return sql, status, error, schema, n_rows
+    if status != "ok":
+        return sql, status, error, schema, None
+    try:
+        result, counted = run_sql(spark, data, sql), Observation()
+        (result.toDF(*(f"c{i}" for i in range(len(result.columns)))).observe(counted, F.count(F.lit(1)).alias("n_rows"))
+         .write.format("noop").mode("overwrite").save())
+        return sql, "ok", None, schema, counted.get["n_rows"]
+    except Exception as e:  # a statement that plans but fails at run time is reported
+        return sql, "error", f"{type(e).__name__}: {e}", None, None
 
 
 def run_model_sql(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
-    """Check every SQL reply against the cleaned ledger exposed as 'data'.
-
-    Replies are reduced to statements and de-duplicated in Spark; each
-    distinct statement is planned once on the Spark driver (planning cannot
-    run on executors), streaming the statements partition by partition,
-    and a statement that plans is run to count its rows, unless its plan
-    pairs every row with every row (such a statement is refused).  Several
-    statements are in flight at once, each as its own Spark job.
-    Result per reply: status 'ok', 'refused' (not a single query, or
-    empty) or 'error' (does not analyse or fails), the error text, the
-    result schema and row count.
+    """Run every SQL reply over the cleaned ledger exposed as 'data'.
+
+    Replies are reduced to statements and de-duplicated in Spark.  The Spark
+    driver has to plan each distinct statement; it fetches them partition by
+    partition, runs ``parallelism`` at once and writes their outcomes a few
+    hundred at a time, so it never holds more.
+    Result per reply: status 'ok', 'refused' (not a single query, or one that
+    leaves 'data') or 'error' (does not analyse or fails), the whole error
+    text, the result schema and row count.
     """
     data = cleaned_ledger(spark, tables_dir)
-    stmts = strip_sql_fences(spark, tables_dir)
+    stmts, outcomes = strip_sql_fences(spark, tables_dir), new_run_dir(spark, "run_model_sql")
     distinct = (row["sql_text"] for row in stmts.select("sql_text").distinct().toLocalIterator())
+    spark.createDataFrame([], _OUTCOME).write.parquet(outcomes)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda sql: _check_statement(spark, data, sql), distinct))
-    checked = spark.createDataFrame(
-        results, "sql_text string, status string, error string, result_schema string, n_rows bigint"
-    )
+        for some in batched(distinct, 50 * parallelism):
+            rows = list(pool.map(lambda sql: _run_statement(spark, data, sql), some))
+            spark.createDataFrame(rows, _OUTCOME).write.mode("append").parquet(outcomes)
+    checked = spark.read.schema(_OUTCOME).parquet(outcomes)
     return stmts.join(checked, "sql_text", "left").select("reply_id", "sql_text", "status", "error", "result_schema", "n_rows")
 
 

@@ -29,8 +29,8 @@ def _lines(spark, tables_dir):
 
 
 def write_by_upload(df: DataFrame, path: str, order: list[str]) -> DataFrame:
-    """Write a cell table clustered by upload (each upload's cells together, in order) and read it back."""
-    df.repartition("upload_id").sortWithinPartitions("upload_id", *order).write.mode("overwrite").parquet(path)
+    """Write a cell table ordered by upload and read it back; a large upload spans several files."""
+    df.repartitionByRange("upload_id", *order).sortWithinPartitions("upload_id", *order).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

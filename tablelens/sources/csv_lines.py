@@ -25,8 +25,8 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# One field: quoted (doubled quotes inside, may span lines) or bare; each match starts a field.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and one field: quoted (doubled quotes inside, may span lines) or bare.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 BLOCK_LINES = 1 << 16
 
 
@@ -52,8 +52,22 @@ def unquote(field: Column) -> Column:
 
 
 def split_record(text: Column) -> Column:
-    """The fields of one CSV record, unquoted."""
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    """The fields of one CSV record, unquoted.
+
+    With a comma put before the record every field has one, and no match is
+    empty, so empty fields keep their place.
+    """
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), unquote)
+
+
+def unique_header(names: Column) -> Column:
+    """Header names in order; one that is taken, ignoring case, gets the first free of _2, _3, ..."""
+    def add(done: Column, name: Column) -> Column:
+        taken = lambda n: F.exists(done, lambda x: F.lower(x) == F.lower(n))
+        numbered = lambda k: F.concat(name, F.lit("_"), k.cast("string"))
+        free = F.filter(F.sequence(F.lit(2), F.size(done) + 2), lambda k: ~taken(numbered(k)))
+        return F.concat(done, F.array(F.when(taken(name), numbered(F.get(free, 0))).otherwise(name)))
+    return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -80,20 +94,15 @@ def header_cells(records: DataFrame) -> DataFrame:
     """(upload_id, position, raw_name, column_name) from record 0 of each upload.
 
     column_name is the raw name without surrounding white space; a blank
-    name becomes '_cN' (N its 0-based position); a name equal, ignoring
-    case, to an earlier one of the same upload gets '_2', '_3', ...
-    An upload without line 0 has no header.
+    name becomes '_cN' (N its 0-based position); repeats are numbered by
+    ``unique_header``.  An upload without line 0 has no header.
     """
     header = records.where((F.col("record_no") == 0) & (F.col("first_line") == 0))
-    head = header.select("upload_id", F.posexplode(split_record(F.col("text"))).alias("position", "raw_name"))
-    stripped = strip_ws(F.col("raw_name"))
-    named = head.withColumn("_name", F.when(stripped == "", F.concat(F.lit("_c"), F.col("position").cast("string"))).otherwise(stripped))
-    w = Window.partitionBy("upload_id", F.lower("_name")).orderBy("position")
-    k = F.row_number().over(w)
-    return named.select(
-        "upload_id", F.col("position").cast("int").alias("position"), "raw_name",
-        F.when(k == 1, F.col("_name")).otherwise(F.concat("_name", F.lit("_"), k.cast("string"))).alias("column_name"),
-    )
+    header = header.select("upload_id", split_record(F.col("text")).alias("raw"))
+    blank = lambda name, i: F.when(strip_ws(name) == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(strip_ws(name))
+    named = header.withColumn("names", unique_header(F.transform("raw", blank)))
+    cells = named.select("upload_id", F.posexplode(F.arrays_zip("raw", "names")).alias("position", "x"))
+    return cells.select("upload_id", "position", F.col("x.raw").alias("raw_name"), F.col("x.names").alias("column_name"))
 
 
 def parse_csv_cells(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,46 +45,51 @@ def current_rows(uploads: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(current_uploads(uploads).select("upload_id"), "upload_id", "left_semi")
 
 
+COMMITS = "version int, batch string"
+
+
 def merge_current_rows(spark: SparkSession, uploads: DataFrame, rows: DataFrame, table_dir: str) -> DataFrame:
     """Upsert by file into the current-rows table at ``table_dir`` and return its current rows.
 
-    Layout: ``rows/batch=N`` holds the rows of uploads first seen as
-    current in run N; ``manifest/version=N`` lists the current upload
-    of every file after run N.  A run writes its rows batch first and
-    its manifest version last, so a stop at any point leaves the last
-    committed manifest pointing only at rows already written; a re-run
-    rewrites the same batch (dynamic partition overwrite) instead of
-    adding it twice.  Readers keep the rows of the latest manifest's
-    uploads.
+    A run adds one batch with a name of its own: ``rows/batch=B`` holds the
+    rows of uploads that are new or whose number of rows changed,
+    ``manifest/B`` lists every file's current upload with the batch that
+    holds its rows, and a single file below ``commits`` makes the batch
+    count.  Readers follow the last commit, so a run that stops anywhere
+    before it changes nothing.  Runs must follow one another.
     """
-    manifest_dir, rows_dir = f"{table_dir}/manifest", f"{table_dir}/rows"
-    previous, version = _latest_manifest(spark, manifest_dir)
-    current = current_uploads(uploads)
-    fresh = current.select("upload_id")
-    if previous is not None:
-        fresh = fresh.join(previous.select("upload_id"), "upload_id", "left_anti")
-    batch = rows.join(fresh, "upload_id", "left_semi").withColumn("batch", F.lit(version))
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(rows_dir))
-    current.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(manifest_dir)
+    last = _last_commit(spark, table_dir)
+    version = last["version"] + 1 if last else 1
+    batch = f"v{version}-{uuid.uuid4().hex[:12]}"
+    counts = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    current = current_uploads(uploads).join(counts, "upload_id", "left").fillna(0, ["n_rows"])
+    if last:
+        held = spark.read.parquet(f"{table_dir}/manifest/{last['batch']}").select("upload_id", "n_rows", "batch")
+        current = current.join(held, ["upload_id", "n_rows"], "left").fillna(batch, ["batch"])
+    else:
+        current = current.withColumn("batch", F.lit(batch))
+    current.write.parquet(f"{table_dir}/manifest/{batch}")
+    fresh = spark.read.parquet(f"{table_dir}/manifest/{batch}").where(F.col("batch") == batch)
+    rows.join(fresh, "upload_id", "left_semi").write.parquet(f"{table_dir}/rows/batch={batch}")
+    spark.createDataFrame([(version, batch)], COMMITS).coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
     return read_current_rows(spark, table_dir)
 
 
-def _latest_manifest(spark: SparkSession, manifest_dir: str):
+def _last_commit(spark: SparkSession, table_dir: str):
+    """The newest commit, or None for a new table; any other trouble with reading is an error."""
     try:
-        m = spark.read.parquet(manifest_dir)
-    except Exception:
-        return None, 1
-    last = m.agg(F.max("version")).first()[0]
-    if last is None:
-        return None, 1
-    return m.where(F.col("version") == last), last + 1
+        commits = spark.read.schema(COMMITS).parquet(f"{table_dir}/commits")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.orderBy(F.desc("version")).first()
 
 
 def read_current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current rows recorded at ``table_dir`` (see ``merge_current_rows``)."""
-    manifest, _ = _latest_manifest(spark, f"{table_dir}/manifest")
-    rows = spark.read.parquet(f"{table_dir}/rows")
-    if manifest is None:
-        return rows.limit(0).drop("batch")
-    return rows.join(manifest.select("upload_id"), "upload_id", "left_semi").drop("batch")
+    last = _last_commit(spark, table_dir)
+    if last is None:
+        raise FileNotFoundError(f"no finished run below {table_dir}")
+    manifest = spark.read.parquet(f"{table_dir}/manifest/{last['batch']}")
+    return spark.read.parquet(f"{table_dir}/rows").join(manifest, ["upload_id", "batch"], "left_semi").drop("batch")

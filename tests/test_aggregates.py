@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from tablelens.operators import aggregates, forecast
 
 D = dt.date
@@ -89,12 +91,10 @@ def test_forecast_floors_at_zero_and_rejects_one_period(spark):
     s = forecast.forecast_summary(forecast.fit_line(forecast.forecast_history(df, "d", "v")), "v").first()
     assert s["next_value"] == 0.0 and s["direction"] == "decreasing"
     one = _series(spark, [(D(2024, 1, 1), 300.0)])
-    try:
-        forecast.forecast_history(one, "d", "v").collect()
-    except Exception as e:
-        assert "Not enough historical data points" in str(e)
-    else:
-        raise AssertionError("a single period must be rejected")
+    for short in (one, one.limit(0)):
+        for job in (lambda h: h, forecast.fit_line):
+            with pytest.raises(Exception, match="two periods or more"):
+                job(forecast.forecast_history(short, "d", "v")).collect()
 
 
 def test_forecast_by_group_marks_short_series(spark):

@@ -3,6 +3,7 @@ import os
 import datetime as dt
 import io
 
+import pytest
 
 from tablelens.sources import csv_lines, uploads, workbooks
 from tablelens.functions.text import MISSING_TOKENS
@@ -159,3 +160,44 @@ def test_workbook_ingestion_matches_plain_python_on_stored_cells(spark, tables_r
                 expected.append((uid, row_no, col_no, name, text))
     got = [tuple(r) for r in upload_jobs.ingest_workbooks(spark, sf).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_empty_first_fields_long_fields_and_taken_names(spark):
+    long = "q" * 1_000_000
+    content = {1: f',a,a_2,a,A\n,b,c\n"{long}",""\n,\n', 2: "a,b\n,\n,,"}
+    got = csv_lines.parse_csv_cells(_lines(spark, content)).orderBy("upload_id", "record_no", "position").collect()
+    assert [r["column_name"] for r in got[:5]] == ["_c0", "a", "a_2", "a_3", "A_4"]
+    values = {(r["upload_id"], r["record_no"]): [] for r in got}
+    for r in got:
+        values[r["upload_id"], r["record_no"]].append(r["value"])
+    none = [None] * 5
+    assert values == {(1, 1): [None, "b", "c", None, None], (1, 2): [long, *none[1:]], (1, 3): none, (1, 4): none, (2, 1): [None] * 2, (2, 2): [None] * 2}
+
+
+UPLOADS = "upload_id long, file_name string, uploader string, received_at timestamp_ntz"
+
+
+def test_current_rows_survive_a_stopped_run_and_take_late_rows(spark, scratch):
+    table = f"{scratch}/table"
+    sent = spark.createDataFrame([(1, "f.csv", "u", dt.datetime(2024, 1, 1)), (2, "g.csv", "u", dt.datetime(2024, 1, 1))], UPLOADS)
+    rows = [(1, "a"), (1, "b"), (2, "c")]
+    merge = lambda rows: sorted(tuple(r) for r in uploads.merge_current_rows(spark, sent, spark.createDataFrame(rows, "upload_id long, v string"), table).collect())
+    assert merge(rows) == rows
+    # made-up remains of a run that stopped before its commit
+    spark.createDataFrame([(1, "stray")], "upload_id long, v string").write.parquet(f"{table}/rows/batch=v2-stopped")
+    spark.createDataFrame([(1, 1, "v2-stopped")], "upload_id long, n_rows long, batch string").write.parquet(f"{table}/manifest/v2-stopped")
+    assert sorted(tuple(r) for r in uploads.read_current_rows(spark, table).collect()) == rows
+    assert merge(rows) == rows
+    assert merge([*rows, (2, "late")]) == [*rows, (2, "late")]
+    assert merge([*rows, (2, "late")]) == [*rows, (2, "late")]
+
+
+def test_only_a_missing_table_counts_as_new(spark, scratch):
+    os.makedirs(f"{scratch}/table/commits")
+    with open(f"{scratch}/table/commits/part-0.parquet", "w") as damaged:
+        damaged.write("not a table; deliberately damaged for the test")
+    sent = spark.createDataFrame([(1, "f.csv", "u", dt.datetime(2024, 1, 1))], UPLOADS)
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        uploads.merge_current_rows(spark, sent, spark.createDataFrame([(1, "a")], "upload_id long, v string"), f"{scratch}/table")
+    with pytest.raises(FileNotFoundError):
+        uploads.read_current_rows(spark, f"{scratch}/none")

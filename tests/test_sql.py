@@ -25,9 +25,15 @@ def test_reports_analysis_errors(spark):
     assert status == "error" and error
 
 
-def test_all_pairs_plans_are_detected(spark):
-    from tablelens.operators.sql import pairs_all_rows
-    data = spark.createDataFrame([(i, i % 3) for i in range(50)], "x int, g int")
-    assert pairs_all_rows(spark, data, "SELECT a.x, b.x FROM data a, data b")
-    assert pairs_all_rows(spark, data, "SELECT a.x FROM data a JOIN data b ON a.x < b.x;")
-    assert not pairs_all_rows(spark, data, "SELECT a.x FROM data a JOIN data b ON a.g = b.g")
+@pytest.mark.parametrize("stmt", [
+    "SELECT reflect('java.lang.System', 'getProperty', 'user.home') FROM data",
+    "SELECT * FROM data JOIN parquet.`/some/file` USING (x)",
+])
+def test_refuses_to_leave_the_data(spark, stmt):
+    data = spark.createDataFrame([(1,)], "x int")
+    assert check_sql(spark, data, stmt)[0] == "refused"
+
+
+def test_text_that_only_looks_like_a_call_runs(spark):
+    data = spark.createDataFrame([("reflect(",)], "x string")
+    assert run_sql(spark, data, "SELECT x FROM data WHERE x = 'reflect('").count() == 1
