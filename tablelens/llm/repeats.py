@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.fm_index import FmIndex
@@ -150,13 +150,21 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeats")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.xxhash64("doc_id", text).alias("key"), text.alias("text"), F.col("doc_id").cast("long"))
-    found = _find_passages(docs.select("key", "text"), length)
-    anchor, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    found = (found.withColumn("equal", F.count("*").over(equal)).withColumn("mixed", F.min("content").over(anchor) != F.max("content").over(anchor))
-             .filter("equal > 1 or mixed").withColumn("nth", F.row_number().over(equal.orderBy("key", "start"))))
-    found.write.parquet(f"{folder}/passages")
-    found = spark.read.parquet(f"{folder}/passages")
-    asked = found.filter("mixed and nth = 1").withColumn("once", F.col("equal") == 1)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # A common passage puts a large share of all rows under one anchor: aggregates combine
+    # before the shuffle, and Spark can split the joins.
+    found = stored(_find_passages(docs.select("key", "text"), length), "passages")
+    anchors = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+               .filter("n > 1").select("anchor", "mixed"))
+    shared = stored(found.join(anchors, "anchor"), "shared")
+    place = F.xxhash64("key", "start")
+    equal = shared.groupBy("anchor", "content").agg(F.count("*").alias("equal"), F.min(place).alias("one")).filter("equal > 1")
+    found = stored(shared.join(equal, ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
+    asked = found.filter(F.col("mixed") & (F.col("one").isNull() | (F.col("one") == place))).withColumn("once", F.col("one").isNull())
     partly = _search(asked, docs.select("key", "text").dropDuplicates(["key"]), length)
     marks = found.filter("equal > 1").select("key", "start", "windows").union(partly)
     marks = marks.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
