@@ -156,14 +156,14 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     # A common passage puts a large share of all rows under one anchor: aggregates combine
-    # before the shuffle, and Spark can split the joins.
+    # before the shuffle, and Spark can split joins of stored tables.
     found = stored(_find_passages(docs.select("key", "text"), length), "passages")
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
                .filter("n > 1").select("anchor", "mixed"))
-    shared = stored(found.join(anchors, "anchor"), "shared")
+    shared = stored(found.join(stored(anchors, "anchors"), "anchor"), "shared")
     place = F.xxhash64("key", "start")
     equal = shared.groupBy("anchor", "content").agg(F.count("*").alias("equal"), F.min(place).alias("one")).filter("equal > 1")
-    found = stored(shared.join(equal, ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
+    found = stored(shared.join(stored(equal, "equal"), ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
     asked = found.filter(F.col("mixed") & (F.col("one").isNull() | (F.col("one") == place))).withColumn("once", F.col("one").isNull())
     partly = _search(asked, docs.select("key", "text").dropDuplicates(["key"]), length)
     marks = found.filter("equal > 1").select("key", "start", "windows").union(partly)
