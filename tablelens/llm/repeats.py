@@ -155,15 +155,19 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # A common passage puts a large share of all rows under one anchor: aggregates combine
-    # before the shuffle, and Spark can split the joins.
+    # A common passage puts a large share of all rows under one anchor.  Aggregates combine
+    # before the shuffle.  Spark splits hot keys of a join only if both sides are shuffled for
+    # it, which it skips for an aggregate by the same key: so joins go by the inverted one.
+    inverse = lambda df, key: df.withColumn("inverse", F.bitwise_not(key)).drop(key)
     found = stored(_find_passages(docs.select("key", "text"), length), "passages")
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
                .filter("n > 1").select("anchor", "mixed"))
-    shared = stored(found.join(anchors, "anchor"), "shared")
+    found = found.withColumn("inverse", F.bitwise_not("anchor"))
+    shared = stored(found.join(inverse(anchors, "anchor"), "inverse").drop("inverse"), "shared")
     place = F.xxhash64("key", "start")
     equal = shared.groupBy("anchor", "content").agg(F.count("*").alias("equal"), F.min(place).alias("one")).filter("equal > 1")
-    found = stored(shared.join(equal, ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
+    shared = shared.withColumn("inverse", F.bitwise_not("content")).join(inverse(equal, "content"), ["anchor", "inverse"], "left")
+    found = stored(shared.drop("inverse").filter("mixed or equal > 1"), "repeated")
     asked = found.filter(F.col("mixed") & (F.col("one").isNull() | (F.col("one") == place))).withColumn("once", F.col("one").isNull())
     partly = _search(asked, docs.select("key", "text").dropDuplicates(["key"]), length)
     marks = found.filter("equal > 1").select("key", "start", "windows").union(partly)
