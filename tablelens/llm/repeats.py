@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.fm_index import FmIndex
+from tablelens.llm.joins import join_totals
 from tablelens.llm.words import mix, ngram_hashes, ngrams_by_text, runs, span_hashes, word_hashes
 from tablelens.sources.tables import new_run_dir
 
@@ -67,17 +68,6 @@ def _find_passages(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, _PASSAGE + ", anchor long, content long")
 
 
-def _join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` with ``totals``, an aggregate by the same integer ``keys``.
-
-    Spark splits the hot keys of a join only if both sides are shuffled for it,
-    which it skips for a side aggregated by the join's keys.  So the first one is inverted.
-    """
-    inverted = lambda df: df.withColumn("inverse", F.bitwise_not(keys[0])).drop(keys[0])
-    joined = inverted(rows).join(inverted(totals), ["inverse", *keys[1:]], how)
-    return joined.withColumn(keys[0], F.bitwise_not("inverse")).drop("inverse")
-
-
 def _search(asked: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Repeated windows within ``asked``: passages (key, start, windows, anchor, once) that share an anchor with others."""
     spark = docs.sparkSession
@@ -102,7 +92,7 @@ def _search(asked: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     shards = max(1, stored.count() // _SHARD_PASSAGES)
     slots = (stored.groupBy("anchor").agg((F.count("*") / _SHARD_PASSAGES).cast("int").alias("last_slot")).filter("last_slot > 0"))
     own = F.pmod(F.xxhash64("key", "start"), F.col("last_slot") + 1).cast("int")
-    rows = (_join_totals(stored, slots, ["anchor"], "left").fillna(0, ["last_slot"]).withColumn("own", own)
+    rows = (join_totals(stored, slots, ["anchor"], "left").fillna(0, ["last_slot"]).withColumn("own", own)
             .withColumn("slot", F.explode(F.sequence(F.lit(0), "last_slot"))).withColumn("indexed", F.col("slot") == F.col("own"))
             .filter("indexed or once").withColumn("shard", F.pmod(F.xxhash64("anchor", "slot"), F.lit(shards))))
     rows = (rows.select("key", "start", "windows", "once", "words", "indexed", "shard")
@@ -171,10 +161,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     found = stored(_find_passages(docs.select("key", "text"), length), "passages")
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
                .filter("n > 1").select("anchor", "mixed"))
-    shared = stored(_join_totals(found, anchors, ["anchor"]), "shared")
+    shared = stored(join_totals(found, anchors, ["anchor"]), "shared")
     place = F.xxhash64("key", "start")
     equal = shared.groupBy("anchor", "content").agg(F.count("*").alias("equal"), F.min(place).alias("one")).filter("equal > 1")
-    found = stored(_join_totals(shared, equal, ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
+    found = stored(join_totals(shared, equal, ["anchor", "content"], "left").filter("mixed or equal > 1"), "repeated")
     asked = found.filter(F.col("mixed") & (F.col("one").isNull() | (F.col("one") == place))).withColumn("once", F.col("one").isNull())
     partly = _search(asked, docs.select("key", "text").dropDuplicates(["key"]), length)
     marks = found.filter("equal > 1").select("key", "start", "windows").union(partly)

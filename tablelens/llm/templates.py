@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.joins import join_totals
 from tablelens.sources.tables import new_run_dir
 
 VARIABLE = "<*>"
@@ -50,7 +51,7 @@ def recurring_templates(lines: DataFrame, min_places: int, min_constant: float)
     """
     placed = lines.groupBy("leaf", "around").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("places"))
     leaves = placed.filter(F.col("places") >= min_places).select("leaf")
-    distinct = (lines.join(leaves, "leaf").groupBy("leaf", "line", "around").agg(F.lit(1))
+    distinct = (join_totals(lines, leaves, ["leaf"]).groupBy("leaf", "line", "around").agg(F.lit(1))
                 .groupBy("leaf", "line").agg(F.count("*").alias("places")).withColumn("line_hash", F.xxhash64("line")))
     tokens = distinct.select("leaf", "line_hash", "places", F.posexplode(F.split("line", " ")).alias("position", "token"))
     constant = tokens.groupBy("leaf", "position", "token").agg(F.sum("places").alias("shared")).filter(F.col("shared") >= min_places)
