@@ -5,9 +5,9 @@ then the leading tokens.  In a leaf that recurs, a token is constant where enoug
 lines share it at its position and variable elsewhere; constants and ``<*>`` make
 the line's template.  Templates that recur are boilerplate, and their lines go.
 
-What counts is in how many surroundings (the lines before and after) a line stands.
-Copies of a whole document repeat its lines in the same surroundings, so they
-don't turn its text into boilerplate.
+What counts is how many different documents hold a template.  Exact copies of a
+document and near copies count as one, so they don't turn its text into boilerplate.
+Near copies are found by sketches, the smallest hashes of a text's word triples.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.components import connected_components
 from tablelens.llm.joins import join_totals
 from tablelens.sources.tables import new_run_dir
 
 VARIABLE = "<*>"
 LEADING_TOKENS = 3
+_SKETCH, _KEYS = 64, 8
 
 
 def _masked(line: Column) -> Column:
@@ -29,42 +31,72 @@ def _masked(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """Rows ``key, line_no, line`` (masked), ``leaf`` and ``around`` for lines of five tokens or more.
+    """Rows ``key, body, line_no, line`` (masked), ``n_tokens`` and ``leaf`` for lines that hold a token.
 
-    ``key`` stands for the document's id and text.
+    ``key`` stands for the document's id and text, ``body`` for its text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select(F.xxhash64("doc_id", text).alias("key"), F.transform(F.split(text, "\n", -1), _masked).alias("lines"))
-    row = lambda x, i: F.struct(i.alias("line_no"), x.alias("line"), F.xxhash64(
-        F.get(F.col("lines"), i - 1), F.lit("\n"), F.get(F.col("lines"), i + 1)).alias("around"))
-    rows = docs.select("key", F.explode(F.transform("lines", row)).alias("x")).select("key", "x.*")
+    docs = docs.select(F.xxhash64("doc_id", text).alias("key"), F.xxhash64(text).alias("body"), F.split(text, "\n", -1).alias("lines"))
+    rows = docs.select("key", "body", F.posexplode("lines").alias("line_no", "line")).withColumn("line", _masked(F.col("line"))).filter("line != ''")
     n_tokens = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     return (rows.withColumn("n_tokens", n_tokens)
             .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS))))
 
 
-def recurring_templates(lines: DataFrame, min_places: int, min_constant: float) -> DataFrame:
-    """Hashes (``leaf``, ``line_hash``) of masked lines whose template stands in ``min_places`` surroundings.
+def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``body`` and ``group`` of different texts whose word triples are about ``threshold`` alike or more.
 
-    A template whose tokens are constant in less than the share ``min_constant``
-    is ordinary text that happens to begin alike.
+    Texts that share one of their _KEYS smallest hashes are compared with one text
+    of that hash, so a large group takes few comparisons.  Other texts are left out.
     """
-    placed = lines.groupBy("leaf", "around").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("places"))
-    leaves = placed.filter(F.col("places") >= min_places).select("leaf")
-    distinct = (join_totals(lines, leaves, ["leaf"]).groupBy("leaf", "line", "around").agg(F.lit(1))
-                .groupBy("leaf", "line").agg(F.count("*").alias("places")).withColumn("line_hash", F.xxhash64("line")))
-    tokens = distinct.select("leaf", "line_hash", "places", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    constant = tokens.groupBy("leaf", "position", "token").agg(F.sum("places").alias("shared")).filter(F.col("shared") >= min_places)
-    known = (tokens.join(constant, ["leaf", "position", "token"]).filter(F.col("token") != VARIABLE)
-             .groupBy("leaf", "line_hash", "places").agg(
-                 F.count("*").alias("constants"), F.bit_xor(F.xxhash64("position", "token")).alias("template")))
-    sizes = distinct.select("leaf", "line_hash", F.size(F.split("line", " ")).alias("n_tokens"))
-    known = known.join(sizes, ["leaf", "line_hash"]).filter(F.col("constants") >= min_constant * F.col("n_tokens"))
-    recurring = known.groupBy("leaf", "template").agg(F.sum("places").alias("recurs")).filter(F.col("recurs") >= min_places)
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "sketches")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = docs.select(F.xxhash64(text).alias("body"), F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " ").alias("words"))
+    triple = lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
+    sketch = F.slice(F.sort_array(F.array_distinct(F.transform("words", triple))), 1, _SKETCH)
+    words.select("body", sketch.alias("sketch")).dropDuplicates(["body"]).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    keyed = sketches.select("body", F.explode(F.slice("sketch", 1, _KEYS)).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("body").alias("a"), F.count("*").alias("n")).filter("n > 1").select("key", "a")
+    pairs = join_totals(keyed, first, ["key"]).filter("a != body").select("a", F.col("body").alias("b")).distinct()
+    both = (pairs.join(sketches.select(F.col("body").alias("b"), F.col("sketch").alias("other")), "b")
+            .join(sketches.select(F.col("body").alias("a"), "sketch"), "a"))
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, _SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), least))
+    alike = both.filter(shared >= threshold * F.size(least)).select("a", "b")
+    return connected_components(alike).select(F.col("id").alias("body"), F.col("component_id").alias("group"))
+
+
+def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+    """Hashes (``leaf``, ``line_hash``) of masked lines whose template stands in ``min_documents`` different documents.
+
+    ``copies``: the ``group`` of each ``body`` that has near copies; a group counts
+    as one document.  A template whose tokens are constant in less than the share
+    ``min_constant`` is ordinary text that happens to begin alike.
+    """
+    spark = lines.sparkSession
+    path = new_run_dir(spark, "templates")
+    leaves = (lines.groupBy("leaf", "body").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("documents"))
+              .filter(F.col("documents") >= min_documents).select("leaf"))
+    held = join_totals(lines.select("leaf", "line", "n_tokens", "body"), leaves, ["leaf"]).distinct().join(copies, "body", "left")
+    (held.select("leaf", "line", "n_tokens", F.xxhash64("line").alias("line_hash"), F.coalesce("group", "body").alias("document"))
+     .distinct().write.parquet(path))
+    held = spark.read.parquet(path)
+    distinct = held.groupBy("leaf", "line_hash", "line", "n_tokens").agg(F.count("*").alias("places"))
+    tokens = distinct.select("leaf", "line_hash", "n_tokens", "places", F.posexplode(F.split("line", " ")).alias("position", "token"))
+    constant = (tokens.groupBy("leaf", "position", "token").agg(F.sum("places").alias("shared"))
+                .filter((F.col("shared") >= min_documents) & (F.col("token") != VARIABLE)))
+    known = (tokens.join(constant, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "n_tokens").agg(
+                 F.count("*").alias("constants"), F.bit_xor(F.xxhash64("position", "token")).alias("template"))
+             .filter(F.col("constants") >= min_constant * F.col("n_tokens")).select("leaf", "line_hash", "template"))
+    recurring = (join_totals(held.select("leaf", "line_hash", "document"), known, ["leaf", "line_hash"])
+                 .groupBy("leaf", "template", "document").agg(F.lit(1)).groupBy("leaf", "template").agg(F.count("*").alias("documents"))
+                 .filter(F.col("documents") >= min_documents))
     return known.join(recurring, ["leaf", "template"]).select("leaf", "line_hash")
 
 
-def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_places: int = 20, min_constant: float = 0.6) -> DataFrame:
+def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int = 20, min_constant: float = 0.6) -> DataFrame:
     """``docs`` without the lines of recurring templates; adds ``n_dropped_lines`` (int).
 
     Every row stays, also one that loses all its lines; null texts stay null.
@@ -72,10 +104,11 @@ def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_places: int =
     stay repeated.  A column named ``n_dropped_lines`` is replaced.
     """
     spark = docs.sparkSession
-    path = new_run_dir(spark, "templates")
-    lines = text_lines(docs).filter(F.col("n_tokens") >= min_tokens)
-    recurring_templates(lines, min_places, min_constant).write.parquet(path)
-    found = spark.read.parquet(path)
+    folder = new_run_dir(spark, "templates")
+    text_lines(docs).filter(F.col("n_tokens") >= min_tokens).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    recurring_templates(lines, near_copies(docs), min_documents, min_constant).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
     dropped = (lines.select("key", "line_no", "leaf", F.xxhash64("line").alias("line_hash"))
                .join(found, ["leaf", "line_hash"]).groupBy("key").agg(F.collect_set("line_no").alias("_dropped")))
     kept = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
