@@ -68,12 +68,13 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return connected_components(alike).select(F.col("id").alias("body"), F.col("component_id").alias("group"))
 
 
-def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int, min_constant: float, min_tokens: int) -> DataFrame:
     """Hashes (``leaf``, ``line_hash``) of masked lines whose template stands in ``min_documents`` different documents.
 
     ``copies``: the ``group`` of each ``body`` that has near copies; a group counts
     as one document.  A template whose tokens are constant in less than the share
-    ``min_constant`` is ordinary text that happens to begin alike.
+    ``min_constant`` is ordinary text that happens to begin alike; under
+    ``min_tokens`` tokens, all of them have to be constant.
     """
     spark = lines.sparkSession
     path = new_run_dir(spark, "templates")
@@ -89,7 +90,7 @@ def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int,
                 .filter((F.col("shared") >= min_documents) & (F.col("token") != VARIABLE)))
     known = (tokens.join(constant, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "n_tokens").agg(
                  F.count("*").alias("constants"), F.bit_xor(F.xxhash64("position", "token")).alias("template"))
-             .filter(F.col("constants") >= min_constant * F.col("n_tokens")).select("leaf", "line_hash", "template"))
+             .filter(F.col("constants") >= F.when(F.col("n_tokens") < min_tokens, 1.0).otherwise(min_constant) * F.col("n_tokens")).select("leaf", "line_hash", "template"))
     recurring = (join_totals(held.select("leaf", "line_hash", "document"), known, ["leaf", "line_hash"])
                  .groupBy("leaf", "template", "document").agg(F.lit(1)).groupBy("leaf", "template").agg(F.count("*").alias("documents"))
                  .filter(F.col("documents") >= min_documents))
@@ -100,14 +101,15 @@ def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int
     """``docs`` without the lines of recurring templates; adds ``n_dropped_lines`` (int).
 
     Every row stays, also one that loses all its lines; null texts stay null.
-    Lines under ``min_tokens`` tokens stay, as they recur by chance.  Repeated rows
-    stay repeated.  A column named ``n_dropped_lines`` is replaced.
+    Lines under ``min_tokens`` tokens go only if they recur word for word, as lists
+    of short entries begin alike by chance.  Blank lines stay.  Repeated rows stay
+    repeated.  A column named ``n_dropped_lines`` is replaced.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "templates")
-    text_lines(docs).filter(F.col("n_tokens") >= min_tokens).write.parquet(f"{folder}/lines")
+    text_lines(docs).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    recurring_templates(lines, near_copies(docs), min_documents, min_constant).write.parquet(f"{folder}/found")
+    recurring_templates(lines, near_copies(docs), min_documents, min_constant, min_tokens).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     dropped = (lines.select("key", "line_no", "leaf", F.xxhash64("line").alias("line_hash"))
                .join(found, ["leaf", "line_hash"]).groupBy("key").agg(F.collect_set("line_no").alias("_dropped")))
