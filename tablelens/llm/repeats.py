@@ -91,10 +91,12 @@ def _search(asked: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     stored = spark.read.parquet(path)
     shards = max(1, stored.count() // _SHARD_PASSAGES)
     slots = (stored.groupBy("anchor").agg((F.count("*") / _SHARD_PASSAGES).cast("int").alias("last_slot")).filter("last_slot > 0"))
-    own = F.pmod(F.xxhash64("key", "start"), F.col("last_slot") + 1).cast("int")
+    # Slots of one anchor may share a shard: a passage visits each shard once, its own one as an indexed passage.
+    shard_of = lambda slot: F.pmod(F.xxhash64("anchor", slot), F.lit(shards))
+    own = shard_of(F.pmod(F.xxhash64("key", "start"), F.col("last_slot") + 1).cast("int"))
+    visited = F.array_distinct(F.transform(F.sequence(F.lit(0), "last_slot"), shard_of))
     rows = (join_totals(stored, slots, ["anchor"], "left").fillna(0, ["last_slot"]).withColumn("own", own)
-            .withColumn("slot", F.explode(F.sequence(F.lit(0), "last_slot"))).withColumn("indexed", F.col("slot") == F.col("own"))
-            .filter("indexed or once").withColumn("shard", F.pmod(F.xxhash64("anchor", "slot"), F.lit(shards))))
+            .withColumn("shard", F.explode(visited)).withColumn("indexed", F.col("shard") == F.col("own")).filter("indexed or once"))
     rows = (rows.select("key", "start", "windows", "once", "words", "indexed", "shard")
             .repartition("shard").sortWithinPartitions("shard", F.desc("indexed")))
 
