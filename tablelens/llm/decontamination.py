@@ -1,9 +1,9 @@
 """Benchmark passages in training text, also edited ones.
 
-Each test item is looked for by seeds, its n-grams that are rarest in the corpus:
-one in every short stretch, so that an item copied into many documents keeps its
-seeds.  Where a document holds a seed, Smith-Waterman alignment of the words
-around it with the item scores the copy, whatever was changed in it.
+Each test item is looked for by all of its n-grams, so that an edited copy is found
+by any that it keeps.  Where a document holds one, a bound from the words that the
+item and the place have in common rules out chance meetings; Smith-Waterman alignment
+of the words around it with the item scores the others, whatever was changed in them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.words import ngrams_by_text, runs, word_hashes
 
-SEED_WORDS, STRETCH = 4, 4
+SEED_WORDS = 4
 BLOCK_ITEMS = 20_000
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
 
@@ -48,6 +48,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no local alignment of ``item`` with ``passage`` exceeds.
+
+    Between the first and last aligned word of the item, each word that the passage
+    lacks costs 1 and any other one brings at most 1.
+    """
+    known = np.sort(passage)
+    held = known[np.minimum(np.searchsorted(known, item), len(known) - 1)] == item
+    total = np.concatenate([[0], np.cumsum(np.where(held, 1, -1))])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 class _Items:
     """One block of test items: words, and n-grams by hash."""
 
@@ -55,24 +67,11 @@ class _Items:
         self.ids = rows["item_id"].to_numpy()
         self.words, self.first = word_hashes(pa.array(rows["text"], pa.string()), letters=True)
         grams, self.at = ngrams_by_text(self.words, self.first, SEED_WORDS)
-        self.grams, self.gram_of = np.unique(grams, return_inverse=True)
-        self.item_of = np.searchsorted(self.first, self.at, "right") - 1
-
-    def keep_rarest(self, counts: np.ndarray) -> None:
-        """Keep the rarest n-gram in each stretch of an item, of those that the corpus holds.
-
-        An edited copy lacks some n-grams of its item; as seeds they would find nothing.
-        """
-        counts = np.where(counts > 0, counts, np.iinfo(np.int64).max)
-        stretch = (self.at - self.first[self.item_of]) // STRETCH
-        order = np.lexsort((self.grams[self.gram_of], counts[self.gram_of], stretch, self.item_of))
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(self.item_of[order]) != 0) | (np.diff(stretch[order]) != 0)
-        seeds = order[new]
-        seeds = seeds[np.argsort(self.gram_of[seeds], kind="stable")]
-        self.at, self.item_of = self.at[seeds], self.item_of[seeds]
-        self.grams, starts = np.unique(self.grams[self.gram_of[seeds]], return_index=True)
-        self.starts = np.append(starts, len(seeds))
+        item_of = np.searchsorted(self.first, self.at, "right") - 1
+        order = np.argsort(grams, kind="stable")
+        self.at, self.item_of = self.at[order], item_of[order]
+        self.grams, starts = np.unique(grams[order], return_index=True)
+        self.starts = np.append(starts, len(grams))
 
     def found(self, grams: np.ndarray) -> np.ndarray:
         """Place of each hash in ``self.grams``, or -1."""
@@ -88,16 +87,21 @@ class _Items:
         item = self.item_of[entry]
         shift = np.repeat(hits, n) - (self.at[entry] - self.first[item])  # where the item would begin
         order = np.lexsort((shift, item))
-        last: tuple[int, int] = (-1, 0)
-        for i, begin in zip(item[order].tolist(), shift[order].tolist()):
-            size = int(self.first[i + 1] - self.first[i])
-            if i == last[0] and begin <= last[1]:
-                continue  # within the passage aligned before
-            low, high = max(0, begin - size // 2), min(len(words), begin + size + size // 2 + 1)
-            last = (i, begin + size // 2)
-            score, a, b = align(self.words[self.first[i]:self.first[i + 1]], words[low:high])
-            if score >= min_score * size:
-                yield self.ids[i], score / size, low + a, low + b
+        item, shift = item[order], shift[order]
+        size = self.first[item + 1] - self.first[item]
+        new = np.ones(len(item), bool)  # places whose surroundings overlap are aligned together
+        new[1:] = (np.diff(item) != 0) | (np.diff(shift) > 2 * size[1:])
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(item)) - 1
+        low = np.maximum(0, shift[begin] - size[begin] // 2)
+        high = np.minimum(len(words), shift[end] + size[begin] + size[begin] // 2 + 1)
+        for i, n, a, b in zip(item[begin].tolist(), size[begin].tolist(), low.tolist(), high.tolist()):
+            own, passage = self.words[self.first[i]:self.first[i + 1]], words[a:b]
+            if score_bound(own, passage) < min_score * n:
+                continue
+            score, first, last = align(own, passage)
+            if score >= min_score * n:
+                yield self.ids[i], score / n, a + first, a + last
 
 
 def _blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
@@ -134,19 +138,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> Dat
     for rows in _blocks(items):
         block = _Items(rows)
 
-        def count(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(block.grams), np.int64)
-            for _, _, _, grams, _ in _texts(batches):
-                found = block.found(grams)
-                total += np.bincount(found[found >= 0], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"gram": seen, "n": total[seen]})
-
-        counted = docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(len(block.grams), np.int64)
-        counts[counted["gram"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-        block.keep_rarest(counts)
-
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for ids, words, first, grams, at in _texts(batches):
                 found = block.found(grams)
