@@ -66,7 +66,7 @@ def write_documents_as_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of every document and whether it is kept, with its source as host."""
-    return rules.apply_rules(read_table(spark, tables_dir, "documents"))
+    return rules.apply_rules(read_table(spark, tables_dir, "documents")).drop("text")
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

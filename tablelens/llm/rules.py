@@ -2,8 +2,8 @@
 
 Line frequency counts, per host, the distinct documents that hold a line after
 case, digits and spacing are evened out; copies of one document count once.
-Lines above the limit are taken as boilerplate, and a document that keeps too
-few of its words without them is rejected.
+Lines above the limit are taken as boilerplate and removed, and a document that
+keeps too few of its words without them is rejected.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.joins import join_totals
+
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -57,41 +59,44 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _line_hashes(text: Column) -> Column:
-    """(hash, words) of each line that holds a word; case, digits and spacing don't matter."""
+    """(line, words, line_no) of each line that holds a word, ``line`` a hash; case, digits and spacing don't matter."""
     even = lambda x: F.trim(F.regexp_replace(F.regexp_replace(F.lower(x), r"[0-9]+", "0"), SPACE + "+", " "))
-    lines = F.filter(F.transform(F.split(text, "\n", -1), even), lambda x: x != "")
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1).alias("words")))
+    lines = F.filter(F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(even(x).alias("x"), i.alias("line_no"))), lambda x: x["x"] != "")
+    return F.transform(lines, lambda x: F.struct(
+        F.xxhash64(x["x"]).alias("line"), (F.length(x["x"]) - F.length(F.replace(x["x"], F.lit(" "))) + 1).alias("words"), x["line_no"].alias("line_no")))
 
 
-def depleted_documents(docs: DataFrame, host: str, min_documents: int, min_share: float, min_left: float) -> DataFrame:
-    """``doc_id`` and ``n_common_words`` of documents left with under ``min_left`` of their words.
+def common_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``key``, ``common`` (line_no and words of common lines) and ``all_words`` of the documents that hold any.
 
-    A line is common when at least ``min_documents`` distinct documents of the host
-    and ``min_share`` of them hold it.  Rows without a host form one host.
+    ``docs``: key, host, text.  A line is common when at least ``min_documents``
+    distinct documents of the host hold it, however large the host is.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("body"), _line_hashes(text).alias("lines"))
-    bodies = docs.groupBy("host", "body").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
+    docs = docs.select("key", "host", F.xxhash64("text").alias("body"), _line_hashes(F.col("text")).alias("lines"))
     held = docs.select("host", "body", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line")).distinct()
-    common = (held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents)
-              .join(bodies, "host").filter(F.col("n") >= min_share * F.col("documents")).select("host", "line"))
-    rows = docs.select("doc_id", "host", F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]).alias("all_words"), F.explode("lines").alias("x"))
-    lost = rows.select("doc_id", "host", "all_words", "x.line", "x.words").join(common, ["host", "line"])
-    lost = lost.groupBy("doc_id").agg(F.sum("words").alias("n_common_words"), F.max("all_words").alias("all_words"))
-    return lost.filter(F.col("all_words") - F.col("n_common_words") < min_left * F.col("all_words")).select("doc_id", "n_common_words")
+    common = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).select("host", "line")
+    rows = docs.select("key", "host", F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]).alias("all_words"), F.explode("lines").alias("x"))
+    lost = join_totals(rows.select("key", "host", "all_words", "x.*"), common, ["line", "host"])
+    return lost.groupBy("key").agg(F.collect_set(F.struct("line_no", "words")).alias("common"), F.max("all_words").alias("all_words"))
 
 
 def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated: float = 0.5,
-                min_documents: int = 20, min_share: float = 0.02, min_left: float = 0.3) -> DataFrame:
-    """Counts and verdict for every document: doc_id, the counts of ``text_counts``, base_failed, kept.
+                min_documents: int = 20, min_left: float = 0.3) -> DataFrame:
+    """Counts and verdict for every document: doc_id, the counts of ``text_counts``, base_failed, kept, text.
 
     ``base_failed``: under ``min_words`` words, or more than ``max_repeated`` of them
-    repeated.  ``kept`` is false for those and for depleted documents.  Rows with
-    one id share the verdict on lines; a row without an id is only judged alone.
+    repeated.  ``kept`` is false for those and for documents left with under
+    ``min_left`` of their words without common lines.  ``text`` lacks these lines;
+    the counts are those of the whole text.  Rows without a host form one host.
     """
-    counted = text_counts(docs.select("doc_id", "text")).drop("text")
+    text, of = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(host).cast("string"), F.lit(""))
+    key = F.xxhash64("doc_id", of, text).alias("key")
+    counted = text_counts(docs.select("doc_id", "text", key))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    depleted = depleted_documents(docs, host, min_documents, min_share, min_left)
-    return (counted.withColumn("base_failed", failed).join(depleted, "doc_id", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & F.col("n_common_words").isNull()).alias("kept")))
+    joined = counted.withColumn("base_failed", failed).join(common_lines(docs.select(key, of.alias("host"), text.alias("text")), min_documents), "key", "left")
+    left = F.col("all_words") - F.aggregate("common", F.lit(0), lambda n, x: n + x["words"])
+    numbers = F.transform("common", lambda x: x["line_no"])
+    lines = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(numbers, i))
+    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & F.coalesce(left >= min_left * F.col("all_words"), F.lit(True))).alias("kept"),
+                         F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"))

@@ -46,6 +46,16 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert rules.apply_rules(docs.limit(0)).count() == 0
 
 
+def test_common_lines_go_from_large_hosts_too(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu, own = prose(60), [prose(60) for _ in range(1500)]
+    rows = [(i, f"{menu}\n\n{own[i][:70]}" if i < 25 else own[i], "a") for i in range(1500)] + [(None, f"{own[0]}\n{menu}", "a")]
+    found = rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: (r["kept"], r["text"]) for r in found} == {
+        **{i: (False, f"\n{own[i][:70]}") if i < 25 else (True, own[i]) for i in range(1500)}, None: (True, own[0])}
+
+
 def test_url_parts_and_longest_rule(spark):
     cases = [  # url, host, path, rule
         ("https://Shop.Example.COM/en/x?y#z", "shop.example.com", "/en/x", "example.com/en/"),
