@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import decontamination, packing, quality, similarity, templates
-from tablelens.llm.encoding import token_pieces, tokenizer_path
+from tablelens.llm.encoding import id_type, token_pieces, tokenizer_path
 from tablelens.llm.jobs import KEPT_FROM, SEQUENCE_TOKENS
 from tablelens.sources.tables import new_run_dir, read_table
 
@@ -44,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their ids and their places in training sequences."""
-    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
+    """Token pieces with their ids, in the smallest type that holds the vocabulary, and their places in training sequences."""
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    pieces = token_pieces(docs, tokenizer, 1, SEQUENCE_TOKENS, id_type(tokenizer))
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 

@@ -6,15 +6,17 @@ reads whole tables.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import decontamination, identifiers, packing, quality, repeats, rules, similarity, templates, token_files, urls
+from tablelens.llm import centroids, decontamination, identifiers, packing, quality, repeats, rules, similarity, templates, token_files, urls, whitening, windows
 from tablelens.llm.encoding import token_pieces, tokenizer_path
 from tablelens.sources.tables import new_run_dir, read_table
 
 KEPT_FROM = 0.3
-SEQUENCE_TOKENS = 4096
+SEQUENCE_TOKENS, WINDOW_TOKENS = 4096, 2048
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 LABELLED_URLS = 20_000
 
@@ -99,3 +101,32 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda k: F.size(F.filter("base", lambda x: x["order"] == k + 1)).cast("long")
     return found.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS)),
                         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def pack_windows_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 2048 tokens without padding."""
+    docs = read_table(spark, tables_dir, "documents")
+    packed = windows.pack_windows(docs, tokenizer_path("byte_bpe_50k.json"), 1, WINDOW_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each, with the quality of the whole fit.
+
+    ``deviation`` is null where it passes 64 bits.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                       "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 40, with the tightness of the cluster and of all."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assigned.select("vec_id", "cluster", "distance", of_cluster(found.inertia, "long").alias("cluster_inertia"),
+                                 F.lit(sum(found.inertia)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))

@@ -1,7 +1,8 @@
 """Token ids as flat binary files with document offsets, written and read in parallel.
 
 A part holds the documents of one range of ``doc_id``: ``<part>.ids`` has their
-ids in a row as little-endian unsigned integers, ``<part>.index`` has two 64-bit
+ids in a row as little-endian unsigned integers, by default of the smallest type
+that holds the vocabulary, ``<part>.index`` has two 64-bit
 integers per document, its id and where its tokens end in the part.  A part's
 base, the tokens of all parts before it, comes from a prefix sum over the parts.
 Files have no header, so any reader can map them into memory.
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.encoding import encoded, text_encoder
+from tablelens.llm.encoding import binaries, encoded, id_type, text_encoder
 
 _NO_ID = np.iinfo(np.int64).min
 
@@ -38,26 +39,30 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, dtype: str = "<u4") -> TokenFiles:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, dtype: str | None = None,
+                      special_as_text: bool = False) -> TokenFiles:
     """Encode ``text`` (null: empty) plus ``end_id`` of each document into ``folder``, by ascending ``doc_id``.
 
     Rows without an id come first; rows with equal ids stay apart, in text order.
     ``folder`` must be reachable by all executors.  A task that runs again writes
     files of its own, and only those of the attempt that succeeded are listed.
     """
+    dtype = dtype or id_type(tokenizer_file)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, index, tokens = text_encoder(tokenizer_file), [], 0
+        encoder, index, tokens = text_encoder(tokenizer_file, special_as_text), [np.zeros((0, 2), np.int64)], 0
         part = TaskContext.get().partitionId()
         store, path = _store(f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}")
         store.create_dir(path.rpartition("/")[0], recursive=True)
         with store.open_output_stream(f"{path}.ids") as out:
             for batch in batches:
-                for doc_id, ids in encoded(batch, encoder, end_id):
-                    tokens += len(ids) // 4
-                    out.write(ids if dtype == "<u4" else np.frombuffer(ids, "<u4").astype(dtype).tobytes())
-                    index.append((_NO_ID if doc_id is None else doc_id, tokens))
+                for doc_ids, ids, starts in encoded(batch, encoder, end_id):
+                    out.write(ids.astype(dtype).tobytes())
+                    index.append(np.stack([doc_ids.fill_null(_NO_ID).to_numpy(), tokens + starts[1:]], axis=1))
+                    tokens += len(ids)
+        index = np.concatenate(index)
         with store.open_output_stream(f"{path}.index") as out:
-            out.write(np.array(index, "<i8").tobytes())
+            out.write(index.astype("<i8").tobytes())
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path.rpartition("/")[2]], "docs": [len(index)], "tokens": [tokens]})
 
     ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -72,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 
 def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
-    """One row per document: doc_id, start (tokens of all documents before it), n_tokens, ids (as stored)."""
+    """One row per document: doc_id, start (tokens of all documents before it), n_tokens, ids (little-endian unsigned 32-bit)."""
     parts, size = files.parts, np.dtype(files.dtype).itemsize
     names = ["doc_id", "start", "n_tokens", "ids"]
 
@@ -88,12 +93,11 @@ def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
                     for at in range(0, len(index), 512):
                         ends = index[at:at + 512, 1]
                         starts = np.concatenate([[index[at - 1, 1] if at else 0], ends[:-1]])
-                        ids = mapped.read_at(int(ends[-1] - starts[0]) * size, int(starts[0]) * size)
-                        cuts = ((starts - starts[0]) * size).tolist() + [len(ids)]
+                        ids = np.frombuffer(mapped.read_at(int(ends[-1] - starts[0]) * size, int(starts[0]) * size), files.dtype)
                         docs = index[at:at + 512, 0]
                         yield pa.RecordBatch.from_arrays([
                             pa.array(docs, mask=docs == _NO_ID), pa.array(starts + base), pa.array(ends - starts),
-                            pa.array([ids[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], names)
+                            binaries(ids.astype("<u4"), starts - starts[0])], names)
 
     schema = "doc_id long, start long, n_tokens long, ids binary"
     if not parts:

@@ -6,10 +6,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tablelens.llm import identifiers, packing, token_files
+from tablelens.llm import encoding, identifiers, packing, token_files
 from tablelens.llm.encoding import token_pieces, tokenizer_path
 
 FORMS = {
@@ -26,19 +27,20 @@ def rows_of(spark, texts):
     return spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece int, ids string").repartition(3)
 
 
-def encode(name, text):
+def encode(name, text, special_as_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_join_to_the_encoded_text(spark, name):
-    pieces = token_pieces(rows_of(spark, TEXTS), tokenizer_path(name), 7, 4096).collect()
+def test_pieces_join_to_the_encoded_text(spark, name, special_as_text):
+    pieces = token_pieces(rows_of(spark, TEXTS), tokenizer_path(name), 7, 4096, special_as_text=special_as_text).collect()
     assert all(p["length"] == 4096 or p["length"] < 4096 and p["start"] == 4096 * p["piece"] for p in pieces)
     for i, text in enumerate(TEXTS):
         own = sorted((p["piece"], p["ids"]) for p in pieces if p["doc_id"] == i)
-        assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == [*encode(name, text), 7]
+        assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == [*encode(name, text, special_as_text), 7]
 
 
 def test_packing_leaves_no_gap_and_few_sequences(spark):
@@ -66,6 +68,14 @@ def test_packing_leaves_no_gap_and_few_sequences(spark):
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
+def test_the_encoder_forgets_and_learns_again(monkeypatch):
+    monkeypatch.setattr(encoding, "_KNOWN_UNITS", 10)
+    encoder = encoding.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    for texts in (TEXTS, ["word again", None, "it's new"], TEXTS[::-1], [f"w{i} word" for i in range(30)], TEXTS):
+        ids, starts = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [encode("byte_bpe_50k.json", text) for text in texts]
+
+
 @pytest.mark.parametrize("dtype", ["<u4", "<u2"])
 def test_token_files_hold_all_documents_in_order(spark, scratch, dtype):
     rows = rows_of(spark, TEXTS)
@@ -75,7 +85,7 @@ def test_token_files_hold_all_documents_in_order(spark, scratch, dtype):
     for r, text in zip(found, TEXTS, strict=True):
         ids = [*encode("byte_bpe_50k.json", text), 2]
         assert (r["start"], r["n_tokens"]) == (start, len(ids))
-        assert np.frombuffer(r["ids"], dtype).tolist() == ids
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids
         start += len(ids)
     assert sum(os.path.getsize(f"{path}.ids") for path, *_ in files.parts) == start * np.dtype(dtype).itemsize
 
