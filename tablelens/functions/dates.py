@@ -89,3 +89,8 @@ def parse_with(fmt: DateFormat | str, c: Column) -> Column:
 def first_parse(c: Column, formats: tuple[DateFormat, ...] = DATE_FORMATS) -> Column:
     """Parse with the first format (in list order) that accepts the value."""
     return F.coalesce(*[parse_with(f, c) for f in formats])
+
+
+def parse_by_name(name: Column, c: Column) -> Column:
+    """Parse text ``c`` with the format that the column ``name`` names, row by row."""
+    return F.coalesce(*[F.when(name == f.name, parse_with(f, c)) for f in DATE_FORMATS])

@@ -61,3 +61,10 @@ def to_double(c: Column) -> Column:
 
 def to_bigint(c: Column) -> Column:
     return F.when(_integer(c), c.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+
+
+def to_whole(c: Column) -> Column:
+    """A whole number that fits 64 bits, however it is written ('3', '3.0', '3e2'); NULL for anything else."""
+    value = to_double(c)
+    power = c.rlike("[eE]") & (value == F.floor(value)) & (F.abs(value) < 2.0**63)
+    return F.coalesce(to_bigint(F.regexp_replace(c, r"(?<=\d)\.0*$", "")), F.when(power, value.try_cast("bigint")))

@@ -387,14 +387,29 @@ def clean_table(df: DataFrame, keys: list[str], materialize=None) -> CleanedTabl
 # ---------------------------------------------------------------- per group
 
 
-def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Clean each group (e.g. each uploaded file) on its own and report what changed.
+@dataclass
+class CleanedGroups:
+    """Groups cleaned each on its own, before conversion.
+
+    ``rows`` are trimmed and deduplicated, with the keys and all data ``columns``
+    as text.  ``shapes`` has rows_before, rows_after, cols_after and
+    duplicates_removed per group, and ``decisions`` a row per group and column left
+    in it: position, column_name, date_format (NULL unless it became a date) and
+    target_type (NULL unless it became numeric).
+    """
 
-    One row per group: rows_before, cols_before, rows_after, cols_after,
-    duplicates_removed, date_columns and numeric_columns (in column
-    order).  All groups are handled together: per-group counts are
-    grouped aggregates, and the date samples use a per-group limit
-    applied before the shuffle.
+    rows: DataFrame
+    columns: list[str]
+    shapes: DataFrame
+    decisions: DataFrame
+
+
+def clean_groups(df: DataFrame, group: str, order: list[str]) -> CleanedGroups:
+    """Apply the cleaning rules to each group (e.g. each uploaded file) alone.
+
+    All groups are handled together: per-group counts are grouped
+    aggregates, and the date samples use a per-group limit applied before
+    the shuffle.  Groups without rows left have no decisions.
     """
     keys = [group] + [o for o in order if o != group]
     cols = data_columns(df, keys)
@@ -414,31 +429,49 @@ def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     # Both the number counts and the date samples read the deduplicated rows:
     # materialise them once in the checkpoint folder instead of shuffling twice.
     deduped = drop_duplicates(trimmed, [group] + cols, keys, extra=extra).checkpoint()
-    shape = deduped.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows_after"), F.sum("_copies").alias("_nonempty"),
-        reduce(lambda a, b: a + b, [F.bit_count(F.bit_or(n)) for n in masks]).cast("int").alias("cols_after"),
+    kept = deduped.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows_after"), F.sum("_copies").alias("_nonempty"), *[F.bit_or(n).alias(n) for n in masks],
+    )
+    rows_after = F.coalesce("rows_after", F.lit(0))
+    present = reduce(lambda a, b: a + b, [F.bit_count(n) for n in masks]).cast("int")
+    shapes = before.join(kept, group, "left").select(
+        group, "rows_before", rows_after.alias("rows_after"), F.coalesce(present, F.lit(0)).alias("cols_after"),
+        (F.coalesce("_nonempty", F.lit(0)) - rows_after).alias("duplicates_removed"),
     )
-    before = before.join(shape, group, "left")
     numbers = numeric_decision(score_numbers(deduped, texts, [group]))
-    dates = score_date_formats(first_values(deduped, texts, keys, groups=[group]), [group])
-    decided = numbers.join(dates.select(group, "column_name", "is_date"), [group, "column_name"], "left").select(
-        group, "position", "column_name", "n_rows",
-        F.coalesce("is_date", F.lit(False)).alias("is_date"),
-        (F.col("converted") & ~F.coalesce("is_date", F.lit(False))).alias("is_number"),
+    dates = score_date_formats(first_values(deduped, texts, keys, groups=[group]), [group]).where("is_date")
+    bit = F.coalesce(*[F.when(F.col("_index").between(j, j + 61), F.getbit(f"_mask{j // 62}", F.col("_index") - j)) for j in range(0, len(cols), 62)])
+    listed = F.posexplode(F.array(*map(F.lit, cols))).alias("_index", "column_name")
+    decisions = (
+        kept.select(group, *masks, listed).where(bit == 1)
+        .join(numbers.select(group, "column_name", "target_type"), [group, "column_name"], "left")
+        .join(dates.select(group, "column_name", F.col("best_format").alias("date_format")), [group, "column_name"], "left")
     )
+    return CleanedGroups(deduped.select(*[col(c) for c in keys + cols]), cols, shapes, decisions.select(
+        group, F.col("_index").alias("position"), "column_name", "date_format",
+        F.when(F.col("date_format").isNull(), F.col("target_type")).alias("target_type"),
+    ))
+
+
+def audit_by_group(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Clean each group (e.g. each uploaded file) on its own and report what changed.
+
+    One row per group: rows_before, cols_before, rows_after, cols_after,
+    duplicates_removed, date_columns and numeric_columns (in column
+    order).
+    """
+    cleaned = clean_groups(df, group, order)
 
-    def names(flag: str) -> Column:
-        picked = F.collect_list(F.when(F.col(flag), F.struct("position", "column_name")))
+    def names(flag: Column) -> Column:
+        picked = F.collect_list(F.when(flag, F.struct("position", "column_name")))
         return F.transform(F.array_sort(picked), lambda x: x["column_name"])
 
-    per_group = decided.groupBy(group).agg(
-        names("is_date").alias("date_columns"), names("is_number").alias("numeric_columns"),
+    per_group = cleaned.decisions.groupBy(group).agg(
+        names(F.col("date_format").isNotNull()).alias("date_columns"), names(F.col("target_type").isNotNull()).alias("numeric_columns"),
     )
     empty = F.array().cast("array<string>")
-    return before.join(per_group, group, "left").select(
-        group, F.col("rows_before").cast("bigint").alias("rows_before"), F.lit(len(cols)).cast("int").alias("cols_before"),
-        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
-        F.coalesce("cols_after", F.lit(0)).cast("int").alias("cols_after"),
-        (F.coalesce("_nonempty", F.lit(0)) - F.coalesce("rows_after", F.lit(0))).cast("bigint").alias("duplicates_removed"),
+    return cleaned.shapes.join(per_group, group, "left").select(
+        group, F.col("rows_before").cast("bigint").alias("rows_before"), F.lit(len(cleaned.columns)).cast("int").alias("cols_before"),
+        F.col("rows_after").cast("bigint").alias("rows_after"), "cols_after", F.col("duplicates_removed").cast("bigint").alias("duplicates_removed"),
         F.coalesce("date_columns", empty).alias("date_columns"), F.coalesce("numeric_columns", empty).alias("numeric_columns"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.text import dropped_by_latin1, strip_ws, to_latin1
-from tablelens.operators import aggregates, cleaning, forecast, profiling
+from tablelens.operators import aggregates, cleaning, forecast, group_profiles, profiling
 from tablelens.sources.tables import new_run_dir, read_table, table_path
 
 LEDGER_KEYS = ["upload_id", "line_no"]
@@ -119,6 +119,11 @@ def audit_each_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.audit_by_group(ledger_rows(spark, tables_dir), "upload_id", LEDGER_KEYS)
 
 
+def profile_each_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every upload as its own file and profile each column it keeps."""
+    return group_profiles.profile_groups(ledger_rows(spark, tables_dir), "upload_id", LEDGER_KEYS)
+
+
 # ---------------------------------------------------------------- whole cleaning run
 
 _RUNS: dict[tuple, dict[str, str]] = {}

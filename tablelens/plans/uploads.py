@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from tablelens.functions.numbers import is_integer_literal, is_number
 from tablelens.functions.text import clean_cell
 from tablelens.operators import cleaning
-from tablelens.sources import csv_lines, uploads as up, workbooks
+from tablelens.sources import csv_lines, sales, sheet_tables, uploads as up, workbooks
 from tablelens.sources.tables import new_run_dir, read_table, table_path
 
 
@@ -131,6 +131,51 @@ def latest_upload_per_file(spark: SparkSession, tables_dir: str, table_dir: str
     return up.merge_current_rows(spark, _uploads(spark, tables_dir), read_table(spark, tables_dir, "ledger_rows"), target)
 
 
+def workbook_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sheet of every workbook upload as typed cells, each also written as a typed table of its own.
+
+    Below the run's folder, ``sheets/upload_id=N`` is the table of upload N and
+    ``files`` lists what was written.
+    """
+    out = new_run_dir(spark, "workbook_tables")
+    sheet_tables.typed_sheets(read_table(spark, tables_dir, "sheet_cells")).write.parquet(f"{out}/rows")
+    sheets = spark.read.parquet(f"{out}/rows")
+    sheet_tables.write_sheet_tables(sheets, f"{out}/sheets").write.parquet(f"{out}/files")
+    return sheet_tables.sheet_cells(sheets)
+
+
+def upload_records(spark: SparkSession, tables_dir: str, wanted: DataFrame) -> DataFrame:
+    """Records (source, upload_id, row_no, columns, values) of the ``wanted`` uploads, whichever way they arrived.
+
+    Source 'split' is the ledger; 'csv' and 'xlsx' are read as the file's suffix
+    says.  Uploads without a reader give none.
+    """
+    routes = up.route(_uploads(spark, tables_dir)).join(wanted.select("upload_id"), "upload_id", "left_semi")
+    of = lambda df, reader: df.join(routes.where(reader).select("upload_id"), "upload_id", "left_semi")
+    ledger = of(read_table(spark, tables_dir, "ledger_rows"), F.col("reader").isNotNull())
+    names = [c for c in ledger.columns if c not in ("upload_id", "line_no")]
+    split = ledger.select(F.lit("split").alias("source"), "upload_id", F.col("line_no").alias("row_no"),
+                          F.array(*map(F.lit, names)).alias("columns"), F.array(*names).alias("values"))
+    csv = csv_lines.csv_records(of(_lines(spark, tables_dir), F.col("reader") == "csv")).select(
+        F.lit("csv").alias("source"), "upload_id", F.col("record_no").alias("row_no"), "columns", "values")
+    xlsx = workbooks.sheet_records(of(read_table(spark, tables_dir, "sheet_cells"), F.col("reader") == "xlsx")).select(
+        F.lit("xlsx").alias("source"), "upload_id", F.col("row_no").cast("bigint").alias("row_no"), "columns", "values")
+    return split.unionByName(csv).unionByName(xlsx)
+
+
+def sales_from_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed sales table from the current upload of every file, however it arrived.
+
+    Cells that failed to parse are written beside it, with upload, row and column.
+    """
+    out = new_run_dir(spark, "sales_from_all_uploads")
+    current = up.current_uploads(_uploads(spark, tables_dir))
+    table, failed = sales.typed_sales(upload_records(spark, tables_dir, current))
+    table.write.parquet(f"{out}/sales")
+    failed.write.parquet(f"{out}/failed_cells")
+    return spark.read.parquet(f"{out}/sales")
+
+
 _WS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # The routing decision in DuckDB SQL.

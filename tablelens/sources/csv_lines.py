@@ -105,20 +105,22 @@ def header_cells(records: DataFrame) -> DataFrame:
     return cells.select("upload_id", "position", F.col("x.raw").alias("raw_name"), F.col("x.names").alias("column_name"))
 
 
-def parse_csv_cells(lines: DataFrame) -> DataFrame:
-    """(upload_id, record_no, position, column_name, value) for every data record and header position.
+def csv_records(lines: DataFrame) -> DataFrame:
+    """(upload_id, record_no, columns, values) of every data record; both lists follow the header.
 
     A field absent from a short record, or equal to a missing-value token
     (exactly, before trimming), is NULL; fields beyond the header are dropped.
     """
     records = assemble_records(lines)
     headers = header_cells(records).groupBy("upload_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("_header")
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda h: h["column_name"]).alias("columns")
     )
     data = records.where(F.col("record_no") >= 1).select("upload_id", "record_no", split_record(F.col("text")).alias("_fields"))
-    cells = data.join(headers, "upload_id").select("upload_id", "record_no", "_fields", F.explode("_header").alias("_h"))
-    value = F.when(F.col("_h.position") < F.size("_fields"), F.element_at("_fields", F.col("_h.position") + 1))
-    return cells.select(
-        "upload_id", "record_no", F.col("_h.position").alias("position"), F.col("_h.column_name").alias("column_name"),
-        missing_token_to_null(value).alias("value"),
-    )
+    value = lambda _, i: missing_token_to_null(F.get("_fields", i))
+    return data.join(headers, "upload_id").select("upload_id", "record_no", "columns", F.transform("columns", value).alias("values"))
+
+
+def parse_csv_cells(lines: DataFrame) -> DataFrame:
+    """(upload_id, record_no, position, column_name, value): ``csv_records`` with one row per cell."""
+    cells = csv_records(lines).select("upload_id", "record_no", F.posexplode(F.arrays_zip("columns", "values")).alias("position", "cell"))
+    return cells.select("upload_id", "record_no", "position", F.col("cell.columns").alias("column_name"), F.col("cell.values").alias("value"))

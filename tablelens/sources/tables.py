@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -57,3 +59,18 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    Later passes read the copy, and Spark knows its size when it plans a join.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path within it, for tasks that write files of their own."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))

@@ -31,8 +31,8 @@ def cell_text(kind: Column, text: Column) -> Column:
     )
 
 
-def parse_workbook_cells(cells: DataFrame) -> DataFrame:
-    """(upload_id, row_no, col_no, column_name, value) of each first sheet."""
+def sheet_records(cells: DataFrame) -> DataFrame:
+    """(upload_id, row_no, col_nos, columns, values) of every data row of each first sheet; the lists follow the header."""
     first = cells.where(F.col("sheet_no") == 0)
     headers = first.where(F.col("row_no") == 0).groupBy("upload_id").agg(
         F.array_sort(F.collect_list(F.struct("col_no", strip_ws(F.col("text")).alias("column_name")))).alias("_header")
@@ -40,8 +40,14 @@ def parse_workbook_cells(cells: DataFrame) -> DataFrame:
     rows = first.where(F.col("row_no") >= 1).groupBy("upload_id", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", cell_text(F.col("kind"), F.col("text"))))).alias("_cells")
     )
-    grid = rows.join(headers, "upload_id").select("upload_id", "row_no", "_cells", F.explode("_header").alias("_h"))
-    return grid.select(
-        "upload_id", "row_no", F.col("_h.col_no").alias("col_no"), F.col("_h.column_name").alias("column_name"),
-        F.try_element_at("_cells", F.col("_h.col_no")).alias("value"),
+    return rows.join(headers, "upload_id").select(
+        "upload_id", "row_no", F.col("_header.col_no").alias("col_nos"), F.col("_header.column_name").alias("columns"),
+        F.transform("_header", lambda h: F.try_element_at("_cells", h["col_no"])).alias("values"),
     )
+
+
+def parse_workbook_cells(cells: DataFrame) -> DataFrame:
+    """(upload_id, row_no, col_no, column_name, value): ``sheet_records`` with one row per cell."""
+    grid = sheet_records(cells).select("upload_id", "row_no", F.explode(F.arrays_zip("col_nos", "columns", "values")).alias("cell"))
+    return grid.select("upload_id", "row_no", F.col("cell.col_nos").alias("col_no"), F.col("cell.columns").alias("column_name"),
+                       F.col("cell.values").alias("value"))
