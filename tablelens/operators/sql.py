@@ -10,21 +10,22 @@ so only a query can parse: DROP, INSERT, SET and a second statement
 are all syntax errors there, and nothing runs before parsing succeeds.
 Inner CTEs and ORDER BY survive.  The table is passed as a DataFrame
 argument, so no catalog table or global view is created or replaced.
-Statements that call Java methods (``reflect``) or read files by path
-are refused as well.  This is a guard against accidents, not a sandbox:
-other catalog tables stay reachable.
+
+The analysed plan is checked before anything runs: each relation in it must be the
+table itself or made up by the statement (``VALUES``, ``range``), and no function
+may call Java methods.  So a statement can't read files or other tables, however
+it is written, and text that merely looks like that is left alone.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-_TEXT_LITERAL = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", re.DOTALL)
-_JAVA_CALL = re.compile(r"\b(?:try_)?(?:reflect|java_method)\s*\(", re.IGNORECASE)
-_FILE_TABLE = re.compile(r"(?:\bfrom|\bjoin|,)\s*\w+\s*\.\s*`[^`]*[/:]", re.IGNORECASE)
+# Relations that hold no stored data.
+_MADE_UP = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
+_JAVA_CALLS = {"CallMethodViaReflection", "TryReflect"}
+_SUBQUERIES = {"ScalarSubquery", "Exists", "ListQuery", "LateralSubquery", "FunctionTableSubqueryArgumentExpression"}
 
 
 class RefusedStatement(ValueError):
@@ -35,15 +36,40 @@ def _wrap(statement: str) -> str:
     body = statement.strip().rstrip(";").strip()
     if not body:
         raise RefusedStatement("empty statement")
-    code = _TEXT_LITERAL.sub("''", body)
-    if _JAVA_CALL.search(code):
-        raise RefusedStatement("calls Java methods")
-    if _FILE_TABLE.search(code):
-        raise RefusedStatement("reads files by path")
     body = body.replace("{", "{{").replace("}", "}}")
     return "WITH data AS (SELECT * FROM {data}) SELECT * FROM (\n" + body + "\n)"
 
 
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _refuse_other_data(result: DataFrame, data: DataFrame) -> None:
+    """Raise RefusedStatement if ``result`` reads anything but ``data`` or calls Java methods.
+
+    Walks all operators and expressions of the analysed plan, subqueries included.
+    """
+    table = data._jdf.queryExecution().analyzed()
+    left = [(result._jdf.queryExecution().analyzed(), True)]
+    while left:
+        node, is_plan = left.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AttributeReference":
+            continue
+        if kind in _JAVA_CALLS:
+            raise RefusedStatement("calls Java methods")
+        below = _items(node.children())
+        if kind == "View" and below[0].sameResult(table):  # the table itself, passed as a view of this statement
+            continue
+        if kind == "View" or is_plan and not below and kind not in _MADE_UP:
+            raise RefusedStatement("reads other data than the table")
+        left += [(child, is_plan) for child in below]
+        if is_plan:
+            left += [(expression, False) for expression in _items(node.expressions())]
+        elif kind in _SUBQUERIES:
+            left.append((node.plan(), True))
+
+
 def run_sql(spark: SparkSession, data: DataFrame, statement: str) -> DataFrame:
     """Plan ``statement`` over ``data``; raise RefusedStatement for anything else.
 
@@ -51,26 +77,28 @@ def run_sql(spark: SparkSession, data: DataFrame, statement: str) -> DataFrame:
     execution stays lazy.
     """
     try:
-        return spark.sql(_wrap(statement), data=data)
+        result = spark.sql(_wrap(statement), data=data)
     except ParseException as e:
         raise RefusedStatement(f"not a single SELECT statement: {e.getMessage() if hasattr(e, 'getMessage') else e}") from e
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            raise RefusedStatement("reads other data than the table") from e
         raise
+    _refuse_other_data(result, data)
+    return result
 
 
-def check_sql(spark: SparkSession, data: DataFrame, statement: str) -> tuple[str, str | None, str | None]:
-    """(status, error, result schema) for a statement without running it.
+def plan_sql(spark: SparkSession, data: DataFrame, statement: str) -> tuple[str, str | None, DataFrame | None]:
+    """(status, error, result) for a statement, planned but not run.
 
-    status is 'ok', 'refused' (not a single query) or 'error' (a query
+    status is 'ok', 'refused' (not a single query over ``data``) or 'error' (a query
     that does not analyse, such as an unknown column or function).
     """
     try:
-        df = run_sql(spark, data, statement)
+        return "ok", None, run_sql(spark, data, statement)
     except RefusedStatement as e:
         return "refused", str(e), None
     except AnalysisException as e:
         return "error", str(e), None
     except Exception as e:  # any other planning failure is reported, not raised
         return "error", f"{type(e).__name__}: {e}", None
-    return "ok", None, df.schema.simpleString()
-

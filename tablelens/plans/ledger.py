@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.text import dropped_by_latin1, strip_ws, to_latin1
-from tablelens.operators import aggregates, cleaning, forecast, group_profiles, profiling
+from tablelens.operators import aggregates, cleaning, forecast, group_profiles, profiling, reports
 from tablelens.sources.tables import new_run_dir, read_table, table_path
 
 LEDGER_KEYS = ["upload_id", "line_no"]
@@ -124,6 +124,12 @@ def profile_each_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_profiles.profile_groups(ledger_rows(spark, tables_dir), "upload_id", LEDGER_KEYS)
 
 
+def report_each_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text of every upload's report: overview, cleaning, and the summary and insights recorded for it."""
+    return reports.report_sections(audit_each_upload(spark, tables_dir), read_table(spark, tables_dir, "uploads"),
+                                   read_table(spark, tables_dir, "model_replies"))
+
+
 # ---------------------------------------------------------------- whole cleaning run
 
 _RUNS: dict[tuple, dict[str, str]] = {}
@@ -184,6 +190,29 @@ def quarantine_unparsed_cells(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(clean_ledger_tables(spark, tables_dir)["quarantine"])
 
 
+def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files to fix: per upload, the share of its cells that failed conversion and the columns that lost most.
+
+    Repeated rows count once, for the upload that keeps the row.
+    """
+    paths = clean_ledger_tables(spark, tables_dir)
+    rows = spark.read.parquet(paths["deduplicated"])
+    filled = sum((F.col(c).isNotNull().cast("int") for c in _data_columns(rows) if not c.startswith("_")), F.lit(0))
+    cells = rows.groupBy("upload_id").agg(F.sum(filled).alias("n_cells"))
+    lost = spark.read.parquet(paths["quarantine"]).groupBy("upload_id", "column_name").agg(F.count("*").alias("n"))
+    most = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("order"), "column_name")))
+    lost = lost.groupBy("upload_id").agg(F.sum("n").alias("n_quarantined"), F.transform(most, lambda x: x["column_name"]).alias("lost_columns"))
+    senders = read_table(spark, tables_dir, "uploads").select("upload_id", "uploader", "file_name")
+    all_uploads = ledger_rows(spark, tables_dir).select("upload_id").distinct()
+    joined = all_uploads.join(senders, "upload_id", "left").join(cells, "upload_id", "left").join(lost, "upload_id", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return joined.select(
+        "upload_id", "uploader", "file_name", count("n_cells").alias("n_cells"), count("n_quarantined").alias("n_quarantined"),
+        F.coalesce(F.try_divide("n_quarantined", "n_cells"), F.lit(0.0)).alias("quarantined_share"),
+        F.coalesce("lost_columns", F.array().cast("array<string>")).alias("lost_columns"),
+    )
+
+
 # ---------------------------------------------------------------- questions over the cleaned ledger
 
 
@@ -216,6 +245,12 @@ def monthly_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
     return aggregates.trend(df, "order_date", "revenue", "month", "sum", keys=["region"])
 
 
+def trend_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cleaned revenue per sales channel, every week of each channel's span present."""
+    df = cleaned_ledger(spark, tables_dir).where(F.col("channel").isNotNull() & F.col("revenue").isNotNull())
+    return aggregates.trend(df, "order_date", "revenue", "week", "sum", keys=["channel"])
+
+
 def forecast_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict next month's sales: monthly cleaned revenue, its line and next month."""
     history = forecast.forecast_history(cleaned_ledger(spark, tables_dir), "order_date", "revenue", "month", "sum")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions import text
-from tablelens.operators.sql import check_sql, run_sql
+from tablelens.operators.sql import plan_sql
 from tablelens.plans.ledger import cleaned_ledger
 from tablelens.sources.tables import new_run_dir, read_table
 
@@ -53,14 +53,14 @@ def _run_statement(spark: SparkSession, data: DataFrame, sql: str) -> tuple:
     """The outcome of running a statement to its end, every selected column included."""
     if not sql:
         return sql, "refused", "empty statement", None, None
-    status, error, schema = check_sql(spark, data, sql)
-    if status != "ok":
-        return sql, status, error, schema, None
+    status, error, result = plan_sql(spark, data, sql)
+    if result is None:
+        return sql, status, error, None, None
     try:
-        result, counted = run_sql(spark, data, sql), Observation()
+        counted = Observation()
         (result.toDF(*(f"c{i}" for i in range(len(result.columns)))).observe(counted, F.count(F.lit(1)).alias("n_rows"))
          .write.format("noop").mode("overwrite").save())
-        return sql, "ok", None, schema, counted.get["n_rows"]
+        return sql, "ok", None, result.schema.simpleString(), counted.get["n_rows"]
     except Exception as e:  # a statement that plans but fails at run time is reported
         return sql, "error", f"{type(e).__name__}: {e}", None, None
 
