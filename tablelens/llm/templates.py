@@ -12,6 +12,8 @@ Near copies are found by sketches, the smallest hashes of a text's word triples.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ _SKETCH, _KEYS = 64, 8
 
 
 def _masked(line: Column) -> Column:
-    """Tokens one space apart, those with a digit replaced."""
-    spaced = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
-    return F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+    """Tokens one space apart, those with a digit replaced.  Patterns only run on lines that need them."""
+    uneven = reduce(lambda found, c: found | line.contains(c), ["\t", "\n", "\x0b", "\x0c", "\r"], line.contains("  "))
+    spaced = F.trim(F.when(uneven, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
+    return F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(spaced)
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
