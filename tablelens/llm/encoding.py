@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from tablelens.llm.words import SPACES, runs, text_bytes
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_KNOWN_UNITS, _KNOWN_IDS = 1_000_000, 8_000_000
-_TOGETHER = 1 << 22
+_KNOWN_UNITS, _KNOWN_IDS = 600_000, 6_000_000
+_TOGETHER, _ENCODED_TOGETHER = 1 << 21, 4096
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[ord(c) for c in SPACES]] = True
 
@@ -76,7 +76,8 @@ class TextEncoder:
         self._whole, self._uses = self._whole[kept], self._uses[kept]
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids of each text; the library's results are large, so few are held at once."""
+        return [e.ids for some in batched(texts, _ENCODED_TOGETHER) for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def _learn(self, units: list[bytes]) -> None:
         texts = [unit.decode() for unit in units]
