@@ -31,6 +31,7 @@ from tablelens.functions.columns import col
 from tablelens.functions.numbers import is_integer_literal, is_number, to_bigint, to_double
 from tablelens.functions.text import UNSUPPORTED_FILE_MESSAGE, missing_token_to_null
 from tablelens.sources import workbooks
+from tablelens.sources.csv_lines import unique_header
 
 # Texts read as booleans.
 TRUE_WORDS = ["True", "TRUE", "true"]
@@ -181,8 +182,14 @@ def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of each .xlsx file as a typed table (header row names the columns)."""
-    cells = workbooks.parse_workbook_cells(read_workbook_cells(spark, path))
+    """The first sheet of each .xlsx file as a typed table (header row names the columns).
+
+    A blank header becomes '_cN' (N is the column's place) and repeated ones are numbered.
+    """
+    named = F.transform("columns", lambda name, i: F.when(name == "", F.concat(F.lit("_c"), F.get("col_nos", i).cast("string"))).otherwise(name))
+    records = workbooks.sheet_records(read_workbook_cells(spark, path)).withColumn("columns", unique_header(named))
+    cells = records.select("upload_id", "row_no", F.explode(F.arrays_zip("columns", "values")).alias("c")).select(
+        "upload_id", "row_no", F.col("c.columns").alias("column_name"), F.col("c.values").alias("value"))
     names = sorted({r["column_name"] for r in cells.select("column_name").distinct().collect()})
     wide = cells.groupBy("upload_id", "row_no").pivot("column_name", names).agg(F.first("value"))
     text = wide.select(*[missing_token_to_null(col(c)).alias(c) if c in names else col(c) for c in wide.columns])

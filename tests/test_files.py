@@ -25,7 +25,7 @@ def test_infer_types_double_and_empty(spark):
     assert files.infer_types(df) == {"x": "double", "e": "double", "y": "double"}
 
 
-def _xlsx(path):
+def _xlsx(path, third="Name"):
     """Write a minimal made-up workbook: shared and inline strings, a skipped cell, a date cell, a second sheet."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" ' \
          'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -36,7 +36,7 @@ def _xlsx(path):
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
                    '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
-        z.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>Day</t></si><si><t>Qty</t></si><si><t>Name</t></si>'
+        z.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>Day</t></si><si><t>Qty</t></si><si><t>{third}</t></si>'
                                            f'<si><r><t>Ali</t></r><r><t>ce</t></r></si></sst>')
         z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>'
@@ -58,6 +58,12 @@ def test_workbook_cells_and_first_sheet(spark, scratch):
     assert rows == [(1, "2024-01-01", 3, "Alice"), (2, "2024-01-02", None, "Bob")]
 
 
+def test_equal_headers_stay_apart(spark, scratch):
+    _xlsx(os.path.join(scratch, "book.xlsx"), third="qty ")
+    rows = sorted((r["row_no"], r["Qty"], r["qty_2"]) for r in files.read_workbooks(spark, scratch).collect())
+    assert rows == [(1, 3, "Alice"), (2, None, "Bob")]
+
+
 def test_load_file_by_suffix(spark, scratch):
     path = os.path.join(scratch, "UP.CSV")
     with open(path, "w") as f:
