@@ -1,5 +1,8 @@
 """Prepare a text corpus for training: quality, boilerplate, near copies, benchmark leaks, packing.
 
+Every stage takes rows with nulls in any column, a null text as an empty one, and
+columns of any name.  Repeated rows share their fate.  An empty table stays empty.
+
 ``python corpus_pipeline.py <folder of tables>`` runs all stages on
 ``documents`` and prints where the packed corpus lies.
 """
@@ -8,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import decontamination, packing, quality, similarity, templates
@@ -17,8 +20,19 @@ from tablelens.llm.jobs import KEPT_FROM, SEQUENCE_TOKENS
 from tablelens.sources.tables import new_run_dir, read_table
 
 
+def _key(docs: DataFrame) -> Column:
+    """The document's id; rows without one get an id made from their text, above all ordinary ones."""
+    made = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    return F.coalesce(docs["doc_id"].cast("long"), made)
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those whose key is in ``dropped``, a table of one column."""
+    return docs.join(dropped, _key(docs) == dropped[0], "left_anti")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose learned quality score is not low."""
+    """Documents whose learned quality score is not low; an empty text is scored like any other."""
     good = read_table(spark, tables_dir, "labels").filter("quality = 1")
     model = quality.fit_quality(docs, good)
     return docs.filter(model.column(F.col("text")) >= KEPT_FROM)
@@ -31,16 +45,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each component of near copies, the one with the smallest id."""
-    parts = similarity.similar_documents(docs)
-    others = parts.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each component of near copies, the one with the smallest id.
+
+    A copy without an id goes if one with an id stays.  Texts without words are
+    copies of nothing, so they stay.
+    """
+    parts = similarity.similar_documents(docs.select(_key(docs).alias("doc_id"), "text"))
+    return _without(docs, parts.filter("component_id != doc_id").select(F.col("doc_id").alias("copy")).distinct())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, exact or edited."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, exact or edited; those without a text or an id are judged too."""
+    leaks = decontamination.find_leaks(docs.select(_key(docs).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, leaks.select(F.col("doc_id").alias("leak")).distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

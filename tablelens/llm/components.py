@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.joins import join_totals
 from tablelens.sources.tables import new_run_dir
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round links the neighbours of an id to the smallest of them, first the
     larger ones, then the smaller ones, until every id hangs on its component's
     smallest one.  The number of rounds grows with the logarithm of the longest
-    path.  Rounds are written to the shared folder, so a lost executor costs one.
+    path.  An id with very many neighbours is split over tasks.  Rounds are written to the shared folder, so a lost executor costs one.
     """
     spark = edges.sparkSession
     folder = new_run_dir(spark, "components")
@@ -30,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before, turn = state, turn + 1
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
+        large = join_totals(both.filter("b > a"), least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select("b", "m").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = join_totals(large, least, ["a"]).select("b", "m").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = small.union(least.select("a", F.col("m").alias("b"))).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(edges.select("b", "b").distinct())

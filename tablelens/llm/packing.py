@@ -99,5 +99,5 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", keys: tuple[s
     if not len(ranges):
         none = F.lit(None).cast("long")
         return stored.select(*kept, none.alias("sequence_id"), none.alias("offset"))
-    placed = stored.select(*kept, fits.alias("_fits"), place(F.when(fits, F.col(row)).otherwise(int(tasks[0]) << 33)).alias("_place"))
-    return placed.select(*kept, *(F.when(F.col("_fits"), F.col(f"_place.{c}")).alias(c) for c in ("sequence_id", "offset")))
+    placed = stored.select(F.struct(*kept).alias("piece"), fits.alias("fits"), place(F.when(fits, F.col(row)).otherwise(int(tasks[0]) << 33)).alias("place"))
+    return placed.select("piece.*", *(F.when(F.col("fits"), F.col(f"place.{c}")).alias(c) for c in ("sequence_id", "offset")))

@@ -21,16 +21,10 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " "), lambda w: w != "")
 
 
-def _repeated_words(words: Column, n: Column) -> Column:
-    """Words inside windows of three words that occur twice or more.
-
-    Each window is one number, its hash above its position, so that sorting them
-    brings equal windows together.
-    """
-    bits = F.length(F.bin(n))
-    window = lambda w, i: F.call_function("shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long"))
-    hashed = F.sort_array(F.slice(F.transform(words, window), 1, F.greatest(n - 2, F.lit(0))))
-    return hashed, bits
+def _windows(words: Column, n: Column) -> Column:
+    """Hash and position of every window of three words, equal windows side by side."""
+    window = lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.cast("long").alias("at"))
+    return F.sort_array(F.slice(F.transform(words, window), 1, F.greatest(n - 2, F.lit(0))))
 
 
 def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
@@ -43,19 +37,16 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(whole, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     df = df.withColumns({"_words": split_words(whole), "_lines": lines})
     words, n = F.col("_words"), F.size("_words")
-    windows, bits = _repeated_words(words, n)
-    df = df.withColumns({"_windows": windows, "_bits": bits, "_n": n,
+    df = df.withColumns({"_windows": _windows(words, n), "_n": n,
                          "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                          "n_symbols": F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long"),
                          "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}).drop("_words", "_lines")
-    key = lambda x: F.call_function("shiftright", x, F.col("_bits"))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    near = lambda x, i: key(x).eqNullSafe(key(F.get(F.col("_windows"), i - 1))) | key(x).eqNullSafe(key(F.get(F.col("_windows"), i + 1)))
-    at = F.sort_array(F.transform(F.filter("_windows", near), lambda x: x.bitwiseAND(place)))
+    equal = lambda x, i: x["hash"].eqNullSafe(F.get(F.col("_windows"), i)["hash"])
+    at = F.sort_array(F.transform(F.filter("_windows", lambda x, i: equal(x, i - 1) | equal(x, i + 1)), lambda x: x["at"]))
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("covered"))
     step = lambda s, p: F.struct(p.alias("last"), (s["covered"] + F.least(F.lit(3).cast("long"), p - s["last"])).alias("covered"))
     df = df.withColumn("n_repeat_words", F.aggregate(at, start, step)["covered"])
-    return df.withColumn("n_words", F.col("_n").cast("long")).drop("_windows", "_bits", "_n")
+    return df.withColumn("n_words", F.col("_n").cast("long")).drop("_windows", "_n")
 
 
 def _line_hashes(text: Column) -> Column:
@@ -95,8 +86,9 @@ def apply_rules(docs: DataFrame, host: str = "source", min_words: int = 50, max_
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     joined = counted.withColumn("base_failed", failed).join(common_lines(docs.select(key, of.alias("host"), text.alias("text")), min_documents), "key", "left")
     left = F.col("all_words") - F.aggregate("common", F.lit(0), lambda n, x: n + x["words"])
-    numbers = F.transform("common", lambda x: x["line_no"])
-    lines = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(numbers, i))
+    joined = joined.withColumn("lines", F.when(F.col("common").isNotNull(), F.split("text", "\n", -1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.transform("common", lambda x: x["line_no"]))
+    lines = F.transform(stay, lambda i: F.get("lines", i))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.coalesce(left >= min_left * F.col("all_words"), F.lit(True))).alias("kept"),
                          F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"))

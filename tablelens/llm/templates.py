@@ -7,7 +7,8 @@ the line's template.  Templates that recur are boilerplate, and their lines go.
 
 What counts is how many different documents hold a template.  Exact copies of a
 document and near copies count as one, so they don't turn its text into boilerplate.
-Near copies are found by sketches, the smallest hashes of a text's word triples.
+Near copies are proposed by sketches, the smallest hashes of a text's word triples,
+and compared in full where the sketches leave doubt.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tablelens.sources.tables import new_run_dir
 VARIABLE = "<*>"
 LEADING_TOKENS = 3
 _SKETCH, _KEYS = 64, 8
+_DOUBT = 0.15  # three standard errors of a similarity near 0.8 that is estimated from a sketch of 64
 
 
 def _masked(line: Column) -> Column:
@@ -46,20 +48,28 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS))))
 
 
+def _triples(texts: DataFrame) -> DataFrame:
+    """``body`` and ``triples``, the distinct hashes of a text's word triples, for rows of ``body`` and ``text``."""
+    words = texts.select("body", F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " ").alias("words"))
+    triple = lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
+    return words.select("body", F.array_distinct(F.transform("words", triple)).alias("triples"))
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``body`` and ``group`` of different texts whose word triples are about ``threshold`` alike or more.
+    """``body`` and ``group`` of different texts whose word triples are ``threshold`` alike or more.
 
     Texts that share one of their _KEYS smallest hashes are compared with one text
-    of that hash, so a large group takes few comparisons.  Other texts are left out.
+    of that hash, so a large group takes few comparisons.  Their sketches decide clear
+    cases, and all of their triples those within _DOUBT of the threshold.  Other
+    texts are left out.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "sketches")
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = docs.select(F.xxhash64(text).alias("body"), F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " ").alias("words"))
-    triple = lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
-    sketch = F.slice(F.sort_array(F.array_distinct(F.transform("words", triple))), 1, _SKETCH)
-    words.select("body", sketch.alias("sketch")).dropDuplicates(["body"]).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    texts = docs.select(F.xxhash64(text).alias("body"), text.alias("text"))
+    sketch = F.slice(F.sort_array("triples"), 1, _SKETCH)
+    _triples(texts).select("body", sketch.alias("sketch")).dropDuplicates(["body"]).write.parquet(f"{path}/sketches")
+    sketches = spark.read.parquet(f"{path}/sketches")
     keyed = sketches.select("body", F.explode(F.slice("sketch", 1, _KEYS)).alias("key"))
     first = keyed.groupBy("key").agg(F.min("body").alias("a"), F.count("*").alias("n")).filter("n > 1").select("key", "a")
     pairs = join_totals(keyed, first, ["key"]).filter("a != body").select("a", F.col("body").alias("b")).distinct()
@@ -67,7 +77,17 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             .join(sketches.select(F.col("body").alias("a"), "sketch"), "a"))
     least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, _SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), least))
-    alike = both.filter(shared >= threshold * F.size(least)).select("a", "b")
+    both.select("a", "b", (shared / F.size(least)).alias("alike")).filter(F.col("alike") >= threshold - _DOUBT).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    clear, doubtful = F.col("alike") >= threshold + _DOUBT, F.col("alike") < threshold + _DOUBT
+    named = pairs.filter(doubtful).select(F.explode(F.array("a", "b")).alias("body")).distinct()
+    _triples(texts.join(named, "body", "left_semi").dropDuplicates(["body"])).write.parquet(f"{path}/triples")
+    triples = spark.read.parquet(f"{path}/triples")
+    both = (pairs.filter(doubtful).join(triples.select(F.col("body").alias("b"), F.col("triples").alias("other")), "b")
+            .join(triples.withColumnRenamed("body", "a"), "a"))
+    same = F.size(F.array_intersect("triples", "other"))
+    alike = pairs.filter(clear).select("a", "b").union(
+        both.filter(same >= threshold * (F.size("triples") + F.size("other") - same)).select("a", "b"))
     return connected_components(alike).select(F.col("id").alias("body"), F.col("component_id").alias("group"))
 
 
@@ -91,13 +111,13 @@ def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int,
     tokens = distinct.select("leaf", "line_hash", "n_tokens", "places", F.posexplode(F.split("line", " ")).alias("position", "token"))
     constant = (tokens.groupBy("leaf", "position", "token").agg(F.sum("places").alias("shared"))
                 .filter((F.col("shared") >= min_documents) & (F.col("token") != VARIABLE)))
-    known = (tokens.join(constant, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "n_tokens").agg(
+    known = (join_totals(tokens, constant, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "n_tokens").agg(
                  F.count("*").alias("constants"), F.bit_xor(F.xxhash64("position", "token")).alias("template"))
              .filter(F.col("constants") >= F.when(F.col("n_tokens") < min_tokens, 1.0).otherwise(min_constant) * F.col("n_tokens")).select("leaf", "line_hash", "template"))
     recurring = (join_totals(held.select("leaf", "line_hash", "document"), known, ["leaf", "line_hash"])
                  .groupBy("leaf", "template", "document").agg(F.lit(1)).groupBy("leaf", "template").agg(F.count("*").alias("documents"))
                  .filter(F.col("documents") >= min_documents))
-    return known.join(recurring, ["leaf", "template"]).select("leaf", "line_hash")
+    return join_totals(known, recurring, ["leaf", "template"]).select("leaf", "line_hash")
 
 
 def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int = 20, min_constant: float = 0.6) -> DataFrame:
@@ -115,13 +135,12 @@ def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int
     recurring_templates(lines, near_copies(docs), min_documents, min_constant, min_tokens).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     dropped = (lines.select("key", "line_no", "leaf", F.xxhash64("line").alias("line_hash"))
-               .join(found, ["leaf", "line_hash"]).groupBy("key").agg(F.collect_set("line_no").alias("_dropped")))
+               .join(found, ["leaf", "line_hash"]).groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
     kept = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
-    text = F.coalesce(F.col("text"), F.lit(""))
-    joined = docs.select(*(F.col(f"`{c}`") for c in kept), F.xxhash64("doc_id", text).alias("_key")).join(
-        dropped.withColumnRenamed("key", "_key"), "_key", "left")
-    joined = joined.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n", -1)))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    left = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
-    return joined.select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left).alias(c) if c.lower() == "text"
-                           else F.col(f"`{c}`") for c in kept), F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped_lines"))
+    row = F.struct(*(F.col(f"`{c}`") for c in kept))  # inside, no name can clash with those used here
+    joined = docs.select(row.alias("row"), F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit(""))).alias("key")).join(dropped, "key", "left")
+    joined = joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n", -1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    left = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
+    return joined.select(*(F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(left).alias(c) if c.lower() == "text"
+                           else F.col(f"row.`{c}`") for c in kept), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped_lines"))

@@ -70,7 +70,9 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame, url:
     train = (labelled.dropna(subset=["url", "label"])
              .select(url_host(F.col("url")).alias("_h"), url_path(F.col("url")).alias("_p"), F.col("label").cast("double")))
     train = hashing.transform(url_grams(train, "_h", "_p", "_grams")).select("_features", "label").cache()
-    judged = urls.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    added = ("host", "path", "rule", "block_score", "verdict")
+    row = F.struct(*(F.col(f"`{c}`") for c in urls.columns if c.lower() not in added))  # inside, no name can clash with those used here
+    judged = urls.select(row.alias("row"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     judged = judged.withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
     if train.isEmpty():
         score = F.lit(0.0)
@@ -85,5 +87,4 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame, url:
     for rule, decision in rules.items():
         verdict = F.when(F.col("rule") == rule, decision).otherwise(verdict)
     learned = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
-    return (judged.withColumn("verdict", F.coalesce(verdict, learned))
-            .drop("_grams", "_features", "_raw", "_probability", "_predicted"))
+    return judged.withColumn("verdict", F.coalesce(verdict, learned)).select("row.*", *added)

@@ -80,6 +80,15 @@ def test_url_parts_and_longest_rule(spark):
     assert {r["verdict"] for r in unlearned.collect()} == {"allow"}
 
 
+def test_urls_keep_columns_of_any_name(spark):
+    names = ["row", "_raw", "_probability", "_predicted", "_features", "_grams", "_host", "features", "a.b"]
+    table = spark.createDataFrame([("http://a.org/x", *names)], ["url", *names])
+    labelled = spark.createDataFrame([("http://a.com/en/", 1), ("http://b.org/", 0)], "url string, label int")
+    judged = urls.judge_urls(table, {}, labelled)
+    assert judged.columns == ["url", *names, "host", "path", "rule", "block_score", "verdict"]
+    assert tuple(judged.first())[:len(names) + 1] == ("http://a.org/x", *names)
+
+
 def test_learned_url_filter_generalises(spark):
     rng = random.Random(3)
     good = lambda: f"http://site{rng.randrange(10_000)}.org/articles/{rng.randrange(10_000)}"
@@ -115,6 +124,18 @@ def test_class_prior_is_found():
     assert quality.estimate_prior(bins(good), bins(everything)) == pytest.approx(0.3, abs=0.05)
 
 
+def test_pipeline_stages_judge_rows_without_an_id(spark, tmp_path):
+    rng = random.Random(5)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40))
+    item, shared, alone = prose(), prose(), prose()
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, item), (None, shared), (7, shared), (None, alone), (8, ""), (9, None), (None, None)]
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], "doc_id long, text string, copy string, leak string, component_id string")
+    left = lambda stage: {(r["doc_id"], r["text"]) for r in stage(spark, docs, str(tmp_path)).collect()}
+    assert left(corpus_pipeline.keep_one_of_near_copies) == {*rows} - {(None, shared)}
+    assert left(corpus_pipeline.drop_benchmark_leaks) == {*rows} - {(None, item)}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -68,6 +68,14 @@ def test_packing_leaves_no_gap_and_few_sequences(spark):
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    names = ["piece", "fits", "place", "_fits", "_place", "_row", "a.b", "offset"]
+    pieces = spark.createDataFrame([(i, 10, *map(str, range(8))) for i in range(20)], ["doc_id", "length", *names])
+    packed = packing.pack(pieces, 100)
+    assert packed.columns == [*pieces.columns[:-1], "sequence_id", "offset"]
+    assert sorted(tuple(r)[:-2] for r in packed.collect()) == [(i, 10, *map(str, range(7))) for i in range(20)]
+
+
 def test_the_encoder_forgets_and_learns_again(monkeypatch):
     monkeypatch.setattr(encoding, "_KNOWN_UNITS", 10)
     encoder = encoding.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
@@ -137,6 +145,18 @@ def test_contexts_of_seeds_find_other_forms(spark):
     assert all(found[i]["spans"] == found[i]["base"] for i in range(60))
 
 
+def test_contexts_find_numbers_in_groups_and_spelled_addresses(spark):
+    found_there = ["020 7946 0123", "(555) 123-4567", "jane(at)example.org", "jane@localhost", "01 23 45 67 89"]  # all made up
+    texts = [f"Order {i} came.\nplease call +44 20 7946 {1000 + i} today" for i in range(60)]
+    texts += [f"You may please call {value}, or write." for value in found_there]
+    texts.append("x" * 200 + f"call {found_there[0]}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in identifiers.find_identifiers(docs).collect()}
+    for i, value in enumerate(found_there, 60):
+        assert [(s["value"], s["start"], s["end"]) for s in found[i]] == [(value, 20, 20 + len(value))]
+    assert not found[65]
+
+
 def test_identifiers_of_repeated_and_missing_rows(spark):
     docs = spark.createDataFrame([(1, "a@b.org"), (1, "a@b.org"), (1, "none"), (None, "a@b.org")], "doc_id long, text string")
     assert sorted(len(r["base"]) for r in identifiers.find_identifiers(docs).collect()) == [0, 1, 1, 1]
