@@ -49,10 +49,22 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def _triples(texts: DataFrame) -> DataFrame:
-    """``body`` and ``triples``, the distinct hashes of a text's word triples, for rows of ``body`` and ``text``."""
+    """``body`` and ``triples``, the hashes of a text's word triples in order, for rows of ``body`` and ``text``."""
     words = texts.select("body", F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " ").alias("words"))
     triple = lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
-    return words.select("body", F.array_distinct(F.transform("words", triple)).alias("triples"))
+    return words.select("body", F.transform("words", triple).alias("triples"))
+
+
+def _smallest(hashes: str, n: int) -> Column:
+    """The ``n`` smallest distinct values of a column of hashes.
+
+    About 2 n lie below a bound that follows from the number of hashes, so only those
+    are sorted, unless repeated ones leave too few.
+    """
+    bound = F.least(F.lit(2.0 ** 63 - 1024), 2.0 ** 64 * 2 * n / F.greatest(F.size(hashes), F.lit(1)) - 2.0 ** 63).cast("long")
+    low = F.array(F.array_distinct(F.filter(hashes, lambda x: x < bound)))
+    chosen = F.transform(low, lambda x: F.when(F.size(x) >= n, x).otherwise(F.array_distinct(hashes)))
+    return F.slice(F.sort_array(F.get(chosen, 0)), 1, n)
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -67,8 +79,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     path = new_run_dir(spark, "sketches")
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("body"), text.alias("text"))
-    sketch = F.slice(F.sort_array("triples"), 1, _SKETCH)
-    _triples(texts).select("body", sketch.alias("sketch")).dropDuplicates(["body"]).write.parquet(f"{path}/sketches")
+    _triples(texts).select("body", _smallest("triples", _SKETCH).alias("sketch")).distinct().write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
     keyed = sketches.select("body", F.explode(F.slice("sketch", 1, _KEYS)).alias("key"))
     first = keyed.groupBy("key").agg(F.min("body").alias("a"), F.count("*").alias("n")).filter("n > 1").select("key", "a")
@@ -81,7 +92,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = spark.read.parquet(f"{path}/pairs")
     clear, doubtful = F.col("alike") >= threshold + _DOUBT, F.col("alike") < threshold + _DOUBT
     named = pairs.filter(doubtful).select(F.explode(F.array("a", "b")).alias("body")).distinct()
-    _triples(texts.join(named, "body", "left_semi").dropDuplicates(["body"])).write.parquet(f"{path}/triples")
+    _triples(texts.join(named, "body", "left_semi").distinct()).withColumn("triples", F.array_distinct("triples")).write.parquet(f"{path}/triples")
     triples = spark.read.parquet(f"{path}/triples")
     both = (pairs.filter(doubtful).join(triples.select(F.col("body").alias("b"), F.col("triples").alias("other")), "b")
             .join(triples.withColumnRenamed("body", "a"), "a"))
