@@ -141,7 +141,7 @@ def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "templates")
-    text_lines(docs).write.parquet(f"{folder}/lines")
+    text_lines(docs).write.parquet(f"{folder}/lines", compression="zstd")
     lines = spark.read.parquet(f"{folder}/lines")
     recurring_templates(lines, near_copies(docs), min_documents, min_constant, min_tokens).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
