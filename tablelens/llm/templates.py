@@ -50,7 +50,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 def _triples(texts: DataFrame) -> DataFrame:
     """``body`` and ``triples``, the hashes of a text's word triples in order, for rows of ``body`` and ``text``."""
-    words = texts.select("body", F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " ").alias("words"))
+    words = texts.select("body", F.split("text", r"[\x20\x09-\x0D]").alias("words"))
     triple = lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
     return words.select("body", F.transform("words", triple).alias("triples"))
 
@@ -102,8 +102,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return connected_components(alike).select(F.col("id").alias("body"), F.col("component_id").alias("group"))
 
 
+def recurring_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The ``leaf`` values that ``min_documents`` different texts hold."""
+    return (lines.groupBy("leaf", "body").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("documents"))
+            .filter(F.col("documents") >= min_documents).select("leaf"))
+
+
 def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int, min_constant: float, min_tokens: int) -> DataFrame:
-    """Hashes (``leaf``, ``line_hash``) of masked lines whose template stands in ``min_documents`` different documents.
+    """Hashes (``leaf``, ``line_hash``) of those masked ``lines`` of recurring leaves whose template stands in ``min_documents`` different documents.
 
     ``copies``: the ``group`` of each ``body`` that has near copies; a group counts
     as one document.  A template whose tokens are constant in less than the share
@@ -112,10 +118,8 @@ def recurring_templates(lines: DataFrame, copies: DataFrame, min_documents: int,
     """
     spark = lines.sparkSession
     path = new_run_dir(spark, "templates")
-    leaves = (lines.groupBy("leaf", "body").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("documents"))
-              .filter(F.col("documents") >= min_documents).select("leaf"))
-    held = join_totals(lines.select("leaf", "line", "n_tokens", "body"), leaves, ["leaf"]).distinct().join(copies, "body", "left")
-    (held.select("leaf", "line", "n_tokens", F.xxhash64("line").alias("line_hash"), F.coalesce("group", "body").alias("document"))
+    (lines.join(copies, "body", "left")
+     .select("leaf", "line", "n_tokens", F.xxhash64("line").alias("line_hash"), F.coalesce("group", "body").alias("document"))
      .distinct().write.parquet(path))
     held = spark.read.parquet(path)
     distinct = held.groupBy("leaf", "line_hash", "line", "n_tokens").agg(F.count("*").alias("places"))
@@ -143,7 +147,13 @@ def drop_template_lines(docs: DataFrame, min_tokens: int = 5, min_documents: int
     folder = new_run_dir(spark, "templates")
     text_lines(docs).write.parquet(f"{folder}/lines", compression="zstd")
     lines = spark.read.parquet(f"{folder}/lines")
-    recurring_templates(lines, near_copies(docs), min_documents, min_constant, min_tokens).write.parquet(f"{folder}/found")
+    held = join_totals(lines.select("leaf", "line", "n_tokens", "body"), recurring_leaves(lines, min_documents), ["leaf"])
+    held.distinct().write.parquet(f"{folder}/held", compression="zstd")
+    held = spark.read.parquet(f"{folder}/held")
+    # Only texts with such a line are counted, so only their near copies matter.
+    holders = held.select("body").distinct()
+    counted = docs.select("text").join(holders, F.xxhash64(F.coalesce("text", F.lit(""))) == holders["body"], "left_semi")
+    recurring_templates(held, near_copies(counted), min_documents, min_constant, min_tokens).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     dropped = (lines.select("key", "line_no", "leaf", F.xxhash64("line").alias("line_hash"))
                .join(found, ["leaf", "line_hash"]).groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
