@@ -42,7 +42,9 @@ def text_lines(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select(F.xxhash64("doc_id", text).alias("key"), F.xxhash64(text).alias("body"), F.split(text, "\n", -1).alias("lines"))
-    rows = docs.select("key", "body", F.posexplode("lines").alias("line_no", "line")).withColumn("line", _masked(F.col("line"))).filter("line != ''")
+    rows = docs.select("key", "body", F.posexplode("lines").alias("line_no", "line"))
+    # Tested before masking: Spark would move a test of the masked line down and mask every line twice.
+    rows = rows.filter(F.ltrim("line", F.lit(" \t\n\x0b\x0c\r")) != "").withColumn("line", _masked(F.col("line")))
     n_tokens = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     return (rows.withColumn("n_tokens", n_tokens)
             .withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("line", " ", LEADING_TOKENS))))
