@@ -15,13 +15,17 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import col
+from tablelens.functions.dates import parse_with
 from tablelens.functions.text import dropped_by_latin1, strip_ws, to_latin1
-from tablelens.operators import aggregates, cleaning, forecast, group_profiles, profiling, reports
+from tablelens.operators import aggregates, cleaning, forecast, group_profiles, profiling, recovery, reports, spellings
 from tablelens.sources.tables import new_run_dir, read_table, table_path
 
 LEDGER_KEYS = ["upload_id", "line_no"]
 # Text columns whose distinct counts are profiled approximately.
 HIGH_CARDINALITY = ["customer", "product", "region", "channel", "order_date"]
+NUMBERS = ["units", "unit_price", "revenue"]
+NAMES = ["region", "customer", "product", "category", "channel"]
 
 
 def ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +160,7 @@ def clean_ledger_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         if out_dir is None and sig in _RUNS:
             return _RUNS[sig]
         base = out_dir or new_run_dir(spark, "clean_ledger")
-        paths = {name: f"{base}/{name}" for name in ("deduplicated", "cleaned", "quarantine", "audit")}
+        paths = {name: f"{base}/{name}" for name in ("deduplicated", "cleaned", "quarantine", "audit", "conversions")}
 
         def materialize(df: DataFrame) -> DataFrame:
             df.write.mode("overwrite").parquet(paths["deduplicated"])
@@ -166,6 +170,9 @@ def clean_ledger_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         result.table.write.mode("overwrite").parquet(paths["cleaned"])
         result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
         result.audit.coalesce(1).write.mode("overwrite").parquet(paths["audit"])
+        types = [(c, result.date_columns.get(c), result.numeric_columns.get(c)) for c in result.kept_columns]
+        types = spark.createDataFrame(types, "column_name string, date_format string, number_type string")
+        types.coalesce(1).write.mode("overwrite").parquet(paths["conversions"])
         if out_dir is None:
             _RUNS[sig] = paths
         return paths
@@ -190,6 +197,49 @@ def quarantine_unparsed_cells(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(clean_ledger_tables(spark, tables_dir)["quarantine"])
 
 
+def recover_lost_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned ledger with its dates and numbers read anew, each file's dates in the file's own format.
+
+    Beside the ledger, ``cells/outcome=recovered`` lists the cells that cleaning had
+    lost, and ``cells/outcome=unparsed`` those that no reading fits, with their text.
+    """
+    paths = clean_ledger_tables(spark, tables_dir)
+    out = new_run_dir(spark, "recover_lost_values")
+    types = {r["column_name"]: r for r in spark.read.parquet(paths["conversions"]).collect()}  # a row per column
+    texts = spark.read.parquet(paths["deduplicated"]).select(*LEDGER_KEYS, *map(col, types))
+    dates, numbers = [c for c in ["order_date"] if c in types], [c for c in NUMBERS if c in types]
+    rows = recovery.read_again(texts, "upload_id", dates, numbers)
+
+    def cleaned(c: str):
+        if types[c]["date_format"]:
+            return parse_with(types[c]["date_format"], col(c))
+        return cleaning.to_number(col(c), types[c]["number_type"]) if types[c]["number_type"] else col(c)
+
+    again = {c: F.col("again")[c] for c in dates + numbers}
+    rows.select(*LEDGER_KEYS, *[again.get(c, cleaned(c)).alias(c) for c in types]).write.parquet(f"{out}/ledger")
+    outcome = lambda c: F.when(again[c].isNull(), "unparsed").when(cleaned(c).isNull(), "recovered")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("raw_value"), outcome(c).alias("outcome")) for c in again])
+    if again:
+        lost = rows.select(*LEDGER_KEYS, F.inline(cells)).where("raw_value IS NOT NULL AND outcome IS NOT NULL")
+        lost.write.partitionBy("outcome").parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/ledger")
+
+
+def standard_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned ledger with one spelling per region, customer, product, category and channel.
+
+    The replaced spellings are written beside it, with their standard and row counts.
+    """
+    out = new_run_dir(spark, "standard_spellings")
+    df = cleaned_ledger(spark, tables_dir)
+    names = cleaning.text_columns(df, [c for c in NAMES if c in df.columns])
+    if not names:
+        return df
+    spellings.replaced_spellings(df, names).write.parquet(f"{out}/replaced")
+    spellings.standardise(df, spark.read.parquet(f"{out}/replaced"), names).write.parquet(f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
+
+
 def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which files to fix: per upload, the share of its cells that failed conversion and the columns that lost most.
 

@@ -15,9 +15,9 @@ from pyspark.sql import Window
 
 from tablelens.functions.numbers import is_integer_literal, is_number
 from tablelens.functions.text import clean_cell
-from tablelens.operators import cleaning
+from tablelens.operators import cleaning, restatements
 from tablelens.sources import csv_lines, sales, sheet_tables, uploads as up, workbooks
-from tablelens.sources.tables import new_run_dir, read_table, table_path
+from tablelens.sources.tables import new_run_dir, read_table, stored, table_path
 
 
 def _uploads(spark, tables_dir):
@@ -176,6 +176,19 @@ def sales_from_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sales")
 
 
+def restated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue before and after every send that replaced an earlier one of the same file.
+
+    All sends are read as the sales table of current uploads is, replaced ones too.
+    """
+    sends = restatements.repeated_sends(_uploads(spark, tables_dir))
+    involved = sends.select("upload_id").union(sends.select("previous_upload_id")).distinct()
+    sales_rows, _ = sales.typed_sales(upload_records(spark, tables_dir, involved))
+    monthly = stored(restatements.monthly_revenue(sales_rows), "monthly_revenue")
+    return restatements.restatements(sends, monthly).select(
+        "upload_id", "previous_upload_id", "uploader", "file_name", "period", "revenue_before", "revenue_after")
+
+
 _WS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # The routing decision in DuckDB SQL.
