@@ -132,6 +132,20 @@ def test_drop_duplicates_null_equals_null(spark):
     assert [tuple(r) for r in out] == [(1, 1, None), (3, 2, "x")]
 
 
+def test_only_rows_with_equals_are_compared(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, "a", None), (4, None, None)], "k int, a string, b string")
+    alone, others = cleaning.split_repeats(df, ["a", "b"])
+    assert sorted(r["k"] for r in alone.collect()) == [2, 4] and sorted(r["k"] for r in others.collect()) == [1, 3]
+    alone, others = cleaning.split_repeats(df, ["a", "b"], max_broadcast=0)
+    assert alone.isEmpty() and others.count() == 4
+
+
+def test_different_rows_with_one_hash_all_stay(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", None)], "k int, a string, b string")
+    assert df.select(F.xxhash64("a", "b")).distinct().count() == 1  # missing cells leave the hash as it is
+    assert sorted(r["k"] for r in cleaning.drop_duplicates(df, ["a", "b"], ["k"]).collect()) == [1, 2]
+
+
 def test_count_duplicates(spark):
     df = spark.createDataFrame([("a", None), ("a", None), (" a", None), (None, None)], "x string, y string")
     assert tuple(cleaning.count_duplicates(df, ["x", "y"]).first()) == (4, 3, 1)
