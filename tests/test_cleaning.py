@@ -144,6 +144,7 @@ def test_different_rows_with_one_hash_all_stay(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", None)], "k int, a string, b string")
     assert df.select(F.xxhash64("a", "b")).distinct().count() == 1  # missing cells leave the hash as it is
     assert sorted(r["k"] for r in cleaning.drop_duplicates(df, ["a", "b"], ["k"]).collect()) == [1, 2]
+    assert tuple(cleaning.count_duplicates(df, ["a", "b"]).first()) == (3, 2, 1)
 
 
 def test_count_duplicates(spark):
