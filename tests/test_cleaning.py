@@ -163,6 +163,14 @@ def test_audit_by_group_cleans_each_group(spark):
     assert tuple(got[3])[1:] == (3, 2, 3, 2, 0, [], [])
 
 
+def test_audit_by_group_orders_only_columns_that_hold_dates(spark, monkeypatch):
+    ordered, first_values = [], cleaning.first_values
+    monkeypatch.setattr(cleaning, "first_values", lambda df, columns, *a, **k: ordered.extend(columns) or first_values(df, columns, *a, **k))
+    df = spark.createDataFrame([(1, 1, "Mar 5, 2024", "text", "7"), (2, 1, "x", "more", "8")], "u long, l long, d string, t string, n string")
+    got = {r["u"]: r["date_columns"] for r in cleaning.audit_by_group(df, "u", ["u", "l"]).collect()}
+    assert got == {1: ["d"], 2: []} and ordered == ["d"]
+
+
 def test_number_test_agrees_with_the_pattern_on_random_text(spark):
     import random
     import re
