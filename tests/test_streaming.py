@@ -4,6 +4,7 @@ import os
 
 from tablelens.streaming import ledger as ledger_stream
 from tablelens.streaming import reports as report_stream
+from tablelens.streaming.upserts import read_latest, upsert_writer
 
 
 def _land(spark, rows, schema, folder, name):
@@ -25,6 +26,15 @@ def _reports(n, day0=dt.date(2024, 1, 1)):
     return out
 
 
+def test_latest_rows_are_those_of_the_last_batch(spark, scratch):
+    write = upsert_writer(scratch)
+    write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), 0)
+    write(spark.createDataFrame([("a", 9), ("c", 4)], "k string, v int"), 1)
+    latest = read_latest(spark, scratch, ["k"])
+    assert sorted(map(tuple, latest.collect()), key=str) == [("a", 9), ("b", 2), ("c", 4), (None, 3)]
+    assert "LeftAnti" in latest._jdf.queryExecution().toString()  # keys written once are not grouped
+
+
 def test_reports_streams_survive_restart(spark, scratch):
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     trend_out, trend_ck = os.path.join(scratch, "tout"), os.path.join(scratch, "tck")
