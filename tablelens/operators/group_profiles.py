@@ -6,36 +6,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
-from tablelens.functions.dates import parse_by_name
+from tablelens.functions.dates import DATE_FORMATS, parse_with
 from tablelens.functions.numbers import to_double
-from tablelens.operators.cleaning import clean_groups
+from tablelens.operators.cleaning import CleanedGroups, clean_groups
 from tablelens.operators.profiling import QUARTILE_NAMES, count_outliers
-from tablelens.operators.quantiles import exact_quantiles, pivot_quantiles
+from tablelens.operators.quantiles import exact_quantiles, pivot_quantiles, quantile_of_sorted
 from tablelens.sources.tables import stored
 
 
-def cleaned_cells(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+# Groups whose decisions are sent to every task at most; they take about 100 bytes each in memory.
+MAX_BROADCAST_GROUPS = 2_000_000
+# Numbers of one column of one group that are put in order in one place at most.
+MAX_COLLECTED = 50_000
+
+
+def _plans(cleaned: CleanedGroups, group: str) -> DataFrame:
+    """Per group one character a column: its date format's place in the list, 'n' for numbers, 't' for text, '-' if dropped."""
+    date = F.array_position(F.array(*[F.lit(f.name) for f in DATE_FORMATS]), F.col("date_format")) - 1
+    kind = F.coalesce(date.cast("string"), F.when(F.col("target_type").isNotNull(), "n").otherwise("t"))
+    kinds = F.map_from_entries(F.collect_list(F.struct("position", kind)))
+    places = F.array(*[F.lit(i) for i in range(len(cleaned.columns))])
+    in_order = F.transform(places, lambda i: F.coalesce(F.try_element_at("_kinds", i), F.lit("-")))
+    return cleaned.decisions.groupBy(group).agg(kinds.alias("_kinds")).select(group, F.array_join(in_order, "").alias("_plan"))
+
+
+def cleaned_cells(df: DataFrame, group: str, order: list[str], max_broadcast: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """Every cell of every group's cleaned table: (group, column_name, role, text, number, time), stored.
 
     ``role`` is 'date', 'numeric' or 'categorical'; the value stands in the field of
     its role, NULL if it is missing or failed its column's conversion.  A group's
-    decisions travel as one row, so that its rows meet them in a single join.
+    decisions travel as one short text, so that those of up to ``max_broadcast``
+    groups can be sent to the rows, which then stay where they are.
     """
     cleaned = clean_groups(df, group, order)
-    decided = F.struct("position", "column_name", "date_format", "target_type")
-    plans = stored(cleaned.decisions.groupBy(group).agg(F.collect_list(decided).alias("_plan")), "group_plans")
-    values = F.array(*[col(c).cast("string") for c in cleaned.columns])
-    cells = cleaned.rows.select(col(group), values.alias("_values")).join(plans, group).select(group, "_values", F.explode("_plan").alias("p"))
-    value = F.get("_values", F.col("p.position"))
-    is_date, is_number = F.col("p.date_format").isNotNull(), F.col("p.target_type").isNotNull()
-    return stored(cells.select(
-        group, F.col("p.column_name").alias("column_name"),
-        F.when(is_date, "date").when(is_number, "numeric").otherwise("categorical").alias("role"),
-        F.when(~is_date & ~is_number, value).alias("text"), F.when(is_number, to_double(value)).alias("number"),
-        F.when(is_date, parse_by_name(F.col("p.date_format"), value)).alias("time"),
+    plans = stored(_plans(cleaned, group), "group_plans")
+    if plans.count() <= max_broadcast:
+        plans = F.broadcast(plans)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.substring("_plan", i + 1, 1).alias("kind"), col(c).cast("string").alias("value"))
+        for i, c in enumerate(cleaned.columns)
+    ])
+    kept = cleaned.rows.join(plans, group).select(group, F.inline(cells)).where("kind != '-'")
+    kind, value = F.col("kind"), F.col("value")
+    time = F.coalesce(*[F.when(kind == str(i), parse_with(f, value)) for i, f in enumerate(DATE_FORMATS)])
+    return stored(kept.select(
+        group, "column_name", F.when(kind == "n", "numeric").when(kind == "t", "categorical").otherwise("date").alias("role"),
+        F.when(kind == "t", value).alias("text"), F.when(kind == "n", to_double(value)).alias("number"), time.alias("time"),
     ), "group_cells")
 
 
+def quartiles_and_outliers(numbers: DataFrame, keys: list[str], max_collected: int = MAX_COLLECTED) -> DataFrame:
+    """Per group of ``keys``: exact p25, p50 and p75 of ``value``, and outlier_count beyond the 1.5-IQR fences.
+
+    The numbers of a group meet once, which answers both.  Groups of more than
+    ``max_collected`` numbers are left in parts (see ``exact_quantiles``).
+    """
+    names = list(QUARTILE_NAMES.values())
+    reach = 1.5 * (F.col("p75") - F.col("p25"))
+    fences = {"lower_fence": F.col("p25") - reach, "upper_fence": F.col("p75") + reach}
+    large = stored(numbers.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > max_collected).select(*keys), "large_groups")
+    lists = numbers.join(large, keys, "left_anti").repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("_sorted"))
+    found = lists.select("*", *[quantile_of_sorted(F.col("_sorted"), p).alias(name) for p, name in QUARTILE_NAMES.items()]).withColumns(fences)
+    outside = F.filter("_sorted", lambda v: (v < F.col("lower_fence")) | (v > F.col("upper_fence")))
+    found = found.select(*keys, *names, F.size(outside).cast("bigint").alias("outlier_count"))
+    if large.isEmpty():
+        return found
+    rest = numbers.join(large, keys, "left_semi")
+    quartiles = pivot_quantiles(exact_quantiles(rest, keys, "value"), keys, QUARTILE_NAMES)
+    outliers = count_outliers(rest, quartiles.withColumns(fences), keys)
+    return found.unionByName(quartiles.join(outliers, keys).select(*keys, *names, "outlier_count"))
+
+
 def profile_groups(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Clean each group alone and profile every column it keeps, one row per group and column.
 
@@ -51,13 +92,10 @@ def profile_groups(df: DataFrame, group: str, order: list[str]) -> DataFrame:
         F.stddev_samp("number").alias("std"), F.min("number").alias("min"), F.max("number").alias("max"),
     )
     numbers = cells.where(F.col("number").isNotNull()).select(*keys, F.col("number").alias("value"))
-    quartiles = pivot_quantiles(exact_quantiles(numbers, keys, "value"), keys, QUARTILE_NAMES)
-    reach = 1.5 * (F.col("p75") - F.col("p25"))
-    fences = quartiles.select(*keys, (F.col("p25") - reach).alias("lower_fence"), (F.col("p75") + reach).alias("upper_fence"))
-    outliers = count_outliers(numbers, fences, keys)
+    quartiles = quartiles_and_outliers(numbers, keys)
     counts = cells.where(F.col("text").isNotNull()).groupBy(*keys, "text").agg(F.count("*").alias("rows"))
     texts = counts.groupBy(*keys).agg(F.count("*").alias("distinct"), F.min(F.struct(-F.col("rows"), "text")).alias("most"))
-    joined = basic.join(quartiles, keys, "left").join(outliers, keys, "left").join(texts, keys, "left")
+    joined = basic.join(quartiles, keys, "left").join(texts, keys, "left")
     return joined.select(
         *keys, "role", "n", "missing_count", "mean", "std", "min", "p25", "p50", "p75", "max",
         F.when(F.col("n") >= 4, F.col("outlier_count")).alias("outlier_count"),

@@ -79,6 +79,20 @@ def test_records_of_different_files_share_one_table(spark):
     assert sorted(map(tuple, failed.collect())) == [("csv", 1, 2, "revenue", "1,000"), ("csv", 1, 4, "revenue", "1,000"), ("split", 1, 2, "order_date", "2024-02-30")]
 
 
+@pytest.mark.parametrize("limit", [5, 50_000])
+def test_quartiles_and_outliers_do_not_depend_on_how_long_a_column_is(spark, limit):
+    rng = np.random.default_rng(8)
+    columns = {(g, c): np.append(rng.normal(size=n), 9.0) for g, n in enumerate([0, 3, 4, 40, 300]) for c in "ab"}
+    numbers = spark.createDataFrame([(*k, float(v)) for k, values in columns.items() for v in values], "g long, c string, value double").repartition(3)
+    found = {(r["g"], r["c"]): r for r in group_profiles.quartiles_and_outliers(numbers, ["g", "c"], limit).collect()}
+    assert set(found) == set(columns)
+    for k, values in columns.items():
+        low, middle, high = np.percentile(values, [25, 50, 75])
+        reach = 1.5 * (high - low)
+        assert np.allclose([found[k]["p25"], found[k]["p50"], found[k]["p75"]], [low, middle, high])
+        assert found[k]["outlier_count"] == int(((values < low - reach) | (values > high + reach)).sum())
+
+
 def test_the_sales_table_takes_current_uploads_of_all_kinds(spark, scratch):
     at = datetime(2024, 5, 1)
     files = [(1, "a.csv", "u", at), (2, "a.csv ", "u", datetime(2024, 5, 2)), (3, "b.XLSX", "u", at), (4, "c.txt", "u", at), (5, "d.csv", "u", at)]
