@@ -144,23 +144,23 @@ def workbook_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_tables.sheet_cells(sheets)
 
 
-def upload_records(spark: SparkSession, tables_dir: str, wanted: DataFrame) -> DataFrame:
-    """Records (source, upload_id, row_no, columns, values) of the ``wanted`` uploads, whichever way they arrived.
+def upload_records(spark: SparkSession, tables_dir: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the ``wanted`` uploads hold, whichever way they arrived, in the two forms that ``sales.typed_sales`` takes.
 
-    Source 'split' is the ledger; 'csv' and 'xlsx' are read as the file's suffix
-    says.  Uploads without a reader give none.
+    Records (source, upload_id, row_no, columns, values) of 'csv' and 'xlsx' are read
+    as the file's suffix says; source 'split' is the ledger, a table with columns of
+    its own.  Uploads without a reader give none.
     """
     routes = up.route(_uploads(spark, tables_dir)).join(wanted.select("upload_id"), "upload_id", "left_semi")
     of = lambda df, reader: df.join(routes.where(reader).select("upload_id"), "upload_id", "left_semi")
     ledger = of(read_table(spark, tables_dir, "ledger_rows"), F.col("reader").isNotNull())
     names = [c for c in ledger.columns if c not in ("upload_id", "line_no")]
-    split = ledger.select(F.lit("split").alias("source"), "upload_id", F.col("line_no").alias("row_no"),
-                          F.array(*map(F.lit, names)).alias("columns"), F.array(*names).alias("values"))
+    split = ledger.select(F.lit("split").alias("source"), "upload_id", F.col("line_no").alias("row_no"), *names)
     csv = csv_lines.csv_records(of(_lines(spark, tables_dir), F.col("reader") == "csv")).select(
         F.lit("csv").alias("source"), "upload_id", F.col("record_no").alias("row_no"), "columns", "values")
     xlsx = workbooks.sheet_records(of(read_table(spark, tables_dir, "sheet_cells"), F.col("reader") == "xlsx")).select(
         F.lit("xlsx").alias("source"), "upload_id", F.col("row_no").cast("bigint").alias("row_no"), "columns", "values")
-    return split.unionByName(csv).unionByName(xlsx)
+    return csv.unionByName(xlsx), split
 
 
 def sales_from_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def sales_from_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = new_run_dir(spark, "sales_from_all_uploads")
     current = up.current_uploads(_uploads(spark, tables_dir))
-    table, failed = sales.typed_sales(upload_records(spark, tables_dir, current))
+    table, failed = sales.typed_sales(*upload_records(spark, tables_dir, current))
     table.write.parquet(f"{out}/sales")
     failed.write.parquet(f"{out}/failed_cells")
     return spark.read.parquet(f"{out}/sales")
@@ -183,7 +183,7 @@ def restated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sends = restatements.repeated_sends(_uploads(spark, tables_dir))
     involved = sends.select("upload_id").union(sends.select("previous_upload_id")).distinct()
-    sales_rows, _ = sales.typed_sales(upload_records(spark, tables_dir, involved))
+    sales_rows, _ = sales.typed_sales(*upload_records(spark, tables_dir, involved))
     monthly = stored(restatements.monthly_revenue(sales_rows), "monthly_revenue")
     return restatements.restatements(sends, monthly).select(
         "upload_id", "previous_upload_id", "uploader", "file_name", "period", "revenue_before", "revenue_after")

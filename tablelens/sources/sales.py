@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import col
 from tablelens.functions.dates import parse_by_name
 from tablelens.functions.numbers import to_double
-from tablelens.functions.text import clean_cell, strip_ws
-from tablelens.operators.cleaning import score_date_formats
+from tablelens.functions.text import WHITESPACE, clean_cell, strip_ws
+from tablelens.operators.cleaning import drop_empty_rows, score_date_formats
 from tablelens.sources.tables import stored
 
 FILE = ["source", "upload_id"]
@@ -42,13 +43,31 @@ def aligned_records(records: DataFrame) -> DataFrame:
     return distinct.select(*FILE, "row_no", *[cell(i).alias(name) for i, name in enumerate(SALES_COLUMNS)])
 
 
-def typed_sales(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def aligned_rows(table: DataFrame) -> DataFrame:
+    """``aligned_records`` for files that share a table (source, upload_id, row_no, then the files' columns).
+
+    Its column names are the same for every row, so they are matched once and
+    cells are trimmed and compared as columns.
+    """
+    named = [c for c in table.columns if c not in (*FILE, "row_no")]
+    names = [c.strip(WHITESPACE).lower().replace(" ", "_") for c in named]
+    cells = [f"_c{i}" for i in range(len(named))]
+    trimmed = drop_empty_rows(table, named).select(*FILE, "row_no", *[clean_cell(col(c)).alias(cell) for c, cell in zip(named, cells)])
+    distinct = trimmed.groupBy(*FILE, *cells).agg(F.min("row_no").alias("row_no"))
+    filled = {name: F.col(cell) for name, cell in reversed(list(zip(names, cells)))}
+    return distinct.select(*FILE, "row_no", *[filled.get(c, F.lit(None).cast("string")).alias(c) for c in SALES_COLUMNS])
+
+
+def typed_sales(records: DataFrame, table: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The typed sales rows of all files, and the cells that failed to parse (file, row_no, column_name, raw_value).
 
+    Files come as ``records`` (see ``aligned_records``) or in a common ``table`` (see ``aligned_rows``).
+
     A file's dates are read with the format that parses most of them, ties by list
     order.  Numbers are judged cell by cell.  Cells that fail are NULL in the table.
     """
-    rows = stored(aligned_records(records), "sales_records")
+    aligned = aligned_records(records)
+    rows = stored(aligned if table is None else aligned_rows(table).unionByName(aligned), "sales_records")
     dates = rows.where(F.col("order_date").isNotNull()).select(*FILE, F.lit("order_date").alias("column_name"), F.col("order_date").alias("value"))
     formats = stored(score_date_formats(dates, FILE).select(*FILE, F.col("best_format").alias("_format")), "sales_formats")
     known = rows.join(formats, FILE, "left")

@@ -79,6 +79,17 @@ def test_records_of_different_files_share_one_table(spark):
     assert sorted(map(tuple, failed.collect())) == [("csv", 1, 2, "revenue", "1,000"), ("csv", 1, 4, "revenue", "1,000"), ("split", 1, 2, "order_date", "2024-02-30")]
 
 
+def test_files_in_a_common_table_are_aligned_as_records_are(spark):
+    names = [" Order Date", "Region", "region", "row", "REVENUE\t"]
+    rows = [(1, 3, "d", " a ", "z", "x", "1"), (1, 2, "d", "a", "z", "x ", "1"), (2, 2, "d", "a", "z", "x", "1"), (1, 4, "nan", None, None, None, None),
+            (1, 5, None, None, None, None, None), (1, 6, "d", "a", "y", "x", "1"), (1, 7, None, "nan ", None, None, None), (2, 8, "", "nan", "b", None, "")]
+    table = spark.createDataFrame([("split", *r) for r in rows], "source string, upload_id long, row_no long, " + ", ".join(f"`{n}` string" for n in names))
+    records = spark.createDataFrame([("split", u, i, names, list(cells)) for u, i, *cells in rows],
+                                    "source string, upload_id long, row_no long, columns array<string>, values array<string>")
+    found = sorted(map(repr, sales.aligned_rows(table).collect()))
+    assert found == sorted(map(repr, sales.aligned_records(records).collect())) and len(found) == 5
+
+
 @pytest.mark.parametrize("limit", [5, 50_000])
 def test_quartiles_and_outliers_do_not_depend_on_how_long_a_column_is(spark, limit):
     rng = np.random.default_rng(8)
