@@ -21,14 +21,16 @@ def repeated_sends(uploads: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per upload and month (its last day), from rows that have a date and a revenue."""
-    rows = sales.where("order_date IS NOT NULL AND revenue IS NOT NULL")
-    return rows.groupBy("upload_id", F.last_day("order_date").alias("period")).agg(F.sum("revenue").alias("revenue"))
+    """Revenue per upload and month (its last day); rows without a date or a revenue leave a NULL in either.
+
+    Rows aren't filtered by these, as a filter would parse the text of each a second time.
+    """
+    return sales.groupBy("upload_id", F.last_day("order_date").alias("period")).agg(F.sum("revenue").alias("revenue"))
 
 
 def restatements(sends: DataFrame, monthly: DataFrame) -> DataFrame:
     """Revenue before and after each repeated send, for every month that either of the two sends has."""
-    none = F.lit(0.0)
+    none, monthly = F.lit(0.0), monthly.where("period IS NOT NULL AND revenue IS NOT NULL")
     after = sends.join(monthly, "upload_id").select(*sends.columns, "period", none.alias("before"), F.col("revenue").alias("after"))
     earlier = monthly.withColumnRenamed("upload_id", "previous_upload_id")
     before = sends.join(earlier, "previous_upload_id").select(*sends.columns, "period", F.col("revenue").alias("before"), none.alias("after"))

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators import cleaning, group_profiles
+from tablelens.operators import cleaning, group_profiles, restatements
 from tablelens.operators.profiling import numeric_summary
 from tablelens.plans import uploads
 from tablelens.sources import sales, sheet_tables
@@ -104,6 +104,15 @@ def test_quartiles_and_outliers_do_not_depend_on_how_long_a_column_is(spark, lim
         assert found[k]["outlier_count"] == int(((values < low - reach) | (values > high + reach)).sum())
 
 
+def test_months_without_a_date_or_revenue_are_not_restated(spark):
+    day = datetime(2024, 5, 3)
+    rows = [(1, day, 2.0), (1, day, None), (1, None, 5.0), (2, datetime(2024, 6, 1), None), (2, day, 3.0)]
+    monthly = restatements.monthly_revenue(spark.createDataFrame(rows, "upload_id long, order_date timestamp_ntz, revenue double"))
+    assert "Filter" not in monthly._jdf.queryExecution().optimizedPlan().toString()  # a filter would parse dates and numbers twice
+    sends = spark.createDataFrame([(2, 1, "ann", "a.csv")], "upload_id long, previous_upload_id long, uploader string, file_name string")
+    assert [tuple(r)[4:] for r in restatements.restatements(sends, monthly).collect()] == [(datetime(2024, 5, 31).date(), 2.0, 3.0)]
+
+
 def test_the_sales_table_takes_current_uploads_of_all_kinds(spark, scratch):
     at = datetime(2024, 5, 1)
     files = [(1, "a.csv", "u", at), (2, "a.csv ", "u", datetime(2024, 5, 2)), (3, "b.XLSX", "u", at), (4, "c.txt", "u", at), (5, "d.csv", "u", at)]
