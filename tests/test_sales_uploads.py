@@ -80,7 +80,7 @@ def test_records_of_different_files_share_one_table(spark):
 
 
 def test_files_in_a_common_table_are_aligned_as_records_are(spark):
-    names = [" Order Date", "Region", "region", "row", "REVENUE\t"]
+    names = [" Order Date", "Region", " region", "row", "REVENUE\t"]
     rows = [(1, 3, "d", " a ", "z", "x", "1"), (1, 2, "d", "a", "z", "x ", "1"), (2, 2, "d", "a", "z", "x", "1"), (1, 4, "nan", None, None, None, None),
             (1, 5, None, None, None, None, None), (1, 6, "d", "a", "y", "x", "1"), (1, 7, None, "nan ", None, None, None), (2, 8, "", "nan", "b", None, "")]
     table = spark.createDataFrame([("split", *r) for r in rows], "source string, upload_id long, row_no long, " + ", ".join(f"`{n}` string" for n in names))
