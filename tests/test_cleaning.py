@@ -147,6 +147,33 @@ def test_different_rows_with_one_hash_all_stay(spark):
     assert tuple(cleaning.count_duplicates(df, ["a", "b"]).first()) == (3, 2, 1)
 
 
+def shuffled_rows(df):
+    """Rows that the last run of ``df``, made without adaptive execution, shuffled."""
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        total += node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return total
+
+
+def test_text_of_rows_sent_many_times_is_not_shuffled(spark):
+    # Made-up ledger: every row was sent five times, in files of their own.
+    texts = F.concat(F.lit("text "), (F.col("id") % 40).cast("string"))
+    df = spark.range(200).select((F.col("id") / 40).cast("bigint").alias("u"), (F.col("id") % 40).alias("l"), texts.alias("v"))
+    df = df.unionAll(df.where("l < 3"))
+    once = cleaning.drop_duplicates(df, ["v"], ["u", "l"], cleaning.key_ranges(df, ["u", "l"]), {"n": (F.sum, F.lit(1).cast("bigint"))})
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = sorted(tuple(r) for r in once.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert rows == [(0, i, f"text {i}", 10 if i < 3 else 5) for i in range(40)]
+    assert shuffled_rows(once) == 43  # the first of each set, with its exact copies
+    whole = cleaning.drop_duplicates(df, ["v"], ["u", "l"], extra={"n": (F.sum, F.lit(1).cast("bigint"))}, max_broadcast=0)
+    assert sorted(tuple(r) for r in whole.collect()) == rows
+
+
 def test_count_duplicates(spark):
     df = spark.createDataFrame([("a", None), ("a", None), (" a", None), (None, None)], "x string, y string")
     assert tuple(cleaning.count_duplicates(df, ["x", "y"]).first()) == (4, 3, 1)
