@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import col
 from tablelens.functions.text import WHITESPACE
 
+# Spellings sent to every task at most; they take 100 to 200 bytes each in memory.
+MAX_BROADCAST_SPELLINGS = 5_000_000
+
 
 def _name(c: Column) -> Column:
     """What all spellings of a name share: lower case, and one space for every run of white space."""
@@ -28,9 +31,13 @@ def replaced_spellings(df: DataFrame, columns: list[str]) -> DataFrame:
     return listed.where("s.value != standard").select("column_name", "s.value", "standard", "s.n_rows")
 
 
-def standardise(df: DataFrame, replaced: DataFrame, columns: list[str]) -> DataFrame:
-    """``df`` with the spellings in ``replaced`` (see ``replaced_spellings``; best stored) put right; all rows stay."""
+def standardise(df: DataFrame, replaced: DataFrame, columns: list[str], max_broadcast: int = MAX_BROADCAST_SPELLINGS) -> DataFrame:
+    """``df`` with the spellings in ``replaced`` (see ``replaced_spellings``; best stored) put right; all rows stay.
+
+    Up to ``max_broadcast`` spellings are sent to the rows, which would else be shuffled once per column.
+    """
+    few = replaced.count() <= max_broadcast
     for c in columns:
         known = replaced.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("standard").alias("_standard"))
-        df = df.join(known, col(c) == F.col("_value"), "left").withColumn(c, F.coalesce("_standard", col(c))).drop("_value", "_standard")
+        df = df.join(F.broadcast(known) if few else known, col(c) == F.col("_value"), "left").withColumn(c, F.coalesce("_standard", col(c))).drop("_value", "_standard")
     return df

@@ -65,6 +65,21 @@ def test_names_get_their_most_frequent_spelling(spark, sf001):
     assert spellings.replaced_spellings(found, ledger.NAMES).count() == 0
 
 
+def test_rows_stay_in_place_while_their_names_are_put_right(spark):
+    df = spark.createDataFrame([(1, "North", "Web"), (2, "north", "Web"), (3, "North", "web"), (4, None, "")], "k int, region string, channel string")
+    replaced = spellings.replaced_spellings(df, ["region", "channel"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of spellings were large
+    try:
+        found = spellings.standardise(df, replaced, ["region", "channel"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and plan.count("SortMergeJoin") == 0
+        shuffled = spellings.standardise(df, replaced, ["region", "channel"], max_broadcast=1)
+        for result in (found, shuffled):
+            assert sorted(tuple(r) for r in result.collect()) == [(1, "North", "Web"), (2, "North", "Web"), (3, "North", "Web"), (4, None, "")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_each_send_is_compared_with_the_one_before(spark):
     at = lambda d: datetime(2024, 5, d)
     files = [(5, "u", "a.csv ", at(1)), (3, "u", "a.csv", at(2)), (4, "u", " a.csv", at(2)), (6, "v", "a.csv", at(3)), (7, "u", "b.csv", at(1)), (8, "u", "b.csv", at(4))]
